@@ -73,11 +73,19 @@ def two_way_interactions(v: Column) -> Column:
 
 
 def sparse_from_buckets(buckets: Column, size: int) -> Column:
-    """Sparse count vector from an array of bucket ids (repeats add up)."""
-    ordered = F.array_sort(buckets)
-    uniq = F.array_distinct(ordered)
+    """Sparse count vector from an array of bucket ids (repeats add up).
+
+    ``buckets`` is read once per distinct bucket, so pass a column reference rather than
+    an expensive expression (see ``encoding.with_hashed_features``).
+    """
+    return sparse_counts(F.sort_array(F.array_distinct(buckets)), buckets, size)
+
+
+def sparse_counts(uniq: Column, buckets: Column, size: int) -> Column:
+    """Sparse vector over the ascending distinct ids ``uniq``; each value counts its id in
+    ``buckets``."""
     counts = F.transform(
-        uniq, lambda u: F.size(F.filter(ordered, lambda x: x == u)).cast("double")
+        uniq, lambda u: F.size(F.filter(buckets, lambda x: x == u)).cast("double")
     )
     return F.struct(
         F.lit(size).cast("int").alias("size"),

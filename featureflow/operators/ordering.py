@@ -18,11 +18,11 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33
 
 
 def _offsets(spark, counts: list, sum_cols: list[str]) -> DataFrame:
-    rows, acc_n, acc_s = [], 0, [0] * len(sum_cols)
+    rows, acc_n, acc_s = [], 0, [0.0] * len(sum_cols)
     for r in sorted(counts, key=lambda r: r["_pid"]):
         rows.append((r["_pid"], acc_n, *acc_s))
         acc_n += r["_n"]
-        acc_s = [a + (r[f"_s{i}"] or 0) for i, a in enumerate(acc_s)]
+        acc_s = [a + float(r[f"_s{i}"] or 0.0) for i, a in enumerate(acc_s)]
     schema = "_pid int, _offset long" + "".join(f", _base{i} double" for i in range(len(sum_cols)))
     return spark.createDataFrame(rows, schema)
 

@@ -31,8 +31,9 @@ def _parts_valid(parts: Column) -> Column:
 
 
 def distinct_raw_lines(ad_log: DataFrame, *columns: str) -> DataFrame:
+    """One row per line_id; rows sharing a line_id are identical copies."""
     cols = list(dict.fromkeys(["line_id", "line", *columns]))
-    return ad_log.select(*cols).dropDuplicates(["line_id"])
+    return ad_log.select(*cols).distinct()
 
 
 def parse_ad_lines(ad_log: DataFrame, *columns: str) -> DataFrame:

@@ -9,12 +9,14 @@ from featureflow.functions.text import clean_text, words
 
 
 def distinct_lines(corpus: DataFrame, *columns: str) -> DataFrame:
-    """One row per line_id. Copies of a line are identical, so any copy may stand for it.
+    """One row per line_id.
 
-    Only the requested columns travel through the de-duplicating shuffle.
+    Rows sharing a line_id are identical copies, so a hash ``distinct`` over the projected
+    columns removes them; it avoids the sort-based aggregate that ``dropDuplicates`` needs
+    for string columns. Only the requested columns travel through the shuffle.
     """
     cols = list(dict.fromkeys(["line_id", *columns]))
-    return corpus.select(*cols).dropDuplicates(["line_id"])
+    return corpus.select(*cols).distinct()
 
 
 def cleaned_lines(corpus: DataFrame, *columns: str) -> DataFrame:

@@ -25,5 +25,5 @@ def valid_points(point_sets: DataFrame, widths: dict[str, int] | None = None) ->
     return (
         point_sets.select("point_id", "set_name", "features")
         .where(ok)
-        .dropDuplicates(["point_id"])
+        .distinct()
     )

@@ -24,7 +24,7 @@ def validate_song_lines(songs: DataFrame, *columns: str) -> DataFrame:
     cols = list(dict.fromkeys(["record_id", "line", *columns]))
     return (
         songs.select(*cols)
-        .dropDuplicates(["record_id"])
+        .distinct()
         .select(*cols, shape_ok.alias("_shape_ok"), values.alias("_values"))
         .select(
             *cols,
