@@ -12,3 +12,11 @@ The package is organised by layer:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Python workers (mapInArrow, applyInPandas) are shipped by value,
+# so executors need not have this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
