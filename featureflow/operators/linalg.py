@@ -85,12 +85,11 @@ def moment_sums(df: DataFrame, vec: str, group: str, label: str | None = None,
             if batch.num_rows == 0:
                 continue
             keys = batch.column(0).to_numpy(zero_copy_only=False)
-            xs = _expand(_block(batch, "x"), interactions, intercept)
-            ys = (batch.column(2).to_numpy(zero_copy_only=False).astype(np.float64)
-                  if has_label else np.zeros(len(xs)))
             for key in pd.unique(keys):
-                sel = keys == key
-                x, y = xs[sel], ys[sel]
+                part = batch.filter(pa.array(keys == key))
+                x = _expand(_block(part, "x"), interactions, intercept)
+                y = (part.column(2).to_numpy(zero_copy_only=False).astype(np.float64)
+                     if has_label else np.zeros(len(x)))
                 vecs = np.concatenate([[len(x), y.sum(), y @ y], x.T @ y, (x.T @ x).ravel()])
                 acc[key] = acc[key] + vecs if key in acc else vecs
         for key, v in acc.items():

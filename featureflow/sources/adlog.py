@@ -75,14 +75,14 @@ def validate_impressions(ad_log: DataFrame) -> DataFrame:
     ``label``, ``i1``..``i13`` and ``c1``..``c26``.
     """
     parts = F.col("_parts")
-    ints = [F.element_at(parts, k + 2) for k in range(N_INT_FIELDS)]
-    cats = [F.element_at(parts, k + 2 + N_INT_FIELDS) for k in range(N_CAT_FIELDS)]
+    ints = [F.try_element_at(parts, F.lit(k + 2)) for k in range(N_INT_FIELDS)]
+    cats = [F.try_element_at(parts, F.lit(k + 2 + N_INT_FIELDS)) for k in range(N_CAT_FIELDS)]
     int_ok = F.lit(True)
     for v in ints:
-        int_ok = int_ok & ((v == "") | (v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()))
+        int_ok = int_ok & (v.isNull() | (v == "") | (v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()))
     cat_ok = F.lit(True)
     for v in cats:
-        cat_ok = cat_ok & ((v == "") | v.rlike(CATEGORY_PATTERN))
+        cat_ok = cat_ok & (v.isNull() | (v == "") | v.rlike(CATEGORY_PATTERN))
     reason = (
         F.when(F.size(parts) != N_FIELDS, F.lit("field_count"))
         .when(~F.element_at(parts, 1).isin("0", "1"), F.lit("label"))
