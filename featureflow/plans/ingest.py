@@ -91,3 +91,45 @@ def ohe_dictionary_upsert(spark: SparkSession, table_dir: str, output: str | Non
     merge_dictionary_batch(new_pairs, path)
     merge_dictionary_batch(new_pairs, path)
     return K.read_table(spark, path).select("field", "value", "idx", "batch")
+
+
+SONG_LINES_INGEST_SQL = """
+WITH raw AS (SELECT DISTINCT record_id, line, received_at FROM song_lines),
+p AS (SELECT record_id, received_at, string_split(line, ',') AS parts FROM raw),
+ok AS (
+  SELECT record_id, received_at, list_transform(parts, lambda x: TRY_CAST(x AS DOUBLE)) AS v FROM p
+  WHERE len(parts) = 13
+    AND len(list_filter(parts, lambda x: NOT regexp_full_match(x, '^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$'))) = 0
+)
+SELECT record_id, v[1] AS year, v[2:13] AS features, received_at FROM ok
+WHERE len(list_filter(v, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0
+"""
+
+_INT_COLS = ",\n  ".join(
+    f"CASE WHEN parts[{k + 2}] = '' THEN NULL ELSE TRY_CAST(parts[{k + 2}] AS BIGINT) END AS i{k + 1}"
+    for k in range(13)
+)
+_CAT_COLS = ",\n  ".join(
+    f"CASE WHEN parts[{k + 15}] = '' THEN NULL ELSE parts[{k + 15}] END AS c{k + 1}" for k in range(26)
+)
+
+CLICK_LINES_INGEST_SQL = f"""
+WITH raw AS (SELECT DISTINCT line_id, line, shown_at, received_at FROM ad_log_lines),
+p AS (
+  SELECT line_id, shown_at, received_at,
+         string_split(replace(regexp_replace(line, '\\r$', ''), chr(9), ','), ',') AS parts
+  FROM raw
+),
+ok AS (
+  SELECT * FROM p
+  WHERE len(parts) = 40 AND parts[1] IN ('0', '1')
+    AND len(list_filter(parts[2:14], lambda x: x <> '' AND
+          (NOT regexp_full_match(x, '-?[0-9]+') OR TRY_CAST(x AS BIGINT) IS NULL))) = 0
+    AND len(list_filter(parts[15:40], lambda x: x <> '' AND NOT regexp_full_match(x, '[0-9a-f]{{8}}'))) = 0
+)
+SELECT line_id, CAST(parts[1] AS INTEGER) AS label,
+  {_INT_COLS},
+  {_CAT_COLS},
+  shown_at, received_at
+FROM ok
+"""

@@ -36,15 +36,18 @@ def distinct_raw_lines(ad_log: DataFrame, *columns: str) -> DataFrame:
     return ad_log.select(*cols).distinct()
 
 
-def parse_ad_lines(ad_log: DataFrame, *columns: str) -> DataFrame:
+def parse_ad_lines(ad_log: DataFrame, *columns: str, dedupe: bool = True) -> DataFrame:
     """Valid lines as ``(line_id, label double, features array<struct<field,value>>)``.
 
     Values are kept verbatim, the empty string included; integer-looking fields are
-    categories too. Invalid lines give no row, and each line_id gives one row.
+    categories too. Invalid lines give no row, and each line_id gives one row (streams pass
+    ``dedupe=False`` and de-duplicate under a watermark instead).
     """
     parts = field_parts(F.col("line"))
+    source = (distinct_raw_lines(ad_log, *columns) if dedupe
+              else ad_log.select(*dict.fromkeys(["line_id", "line", *columns])))
     return (
-        distinct_raw_lines(ad_log, *columns)
+        source
         .select("line_id", *columns, parts.alias("_parts"))
         .where(_parts_valid(F.col("_parts")))
         .select(
