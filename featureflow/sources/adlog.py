@@ -80,19 +80,20 @@ def validate_impressions(ad_log: DataFrame) -> DataFrame:
     parts = F.col("_parts")
     ints = [F.try_element_at(parts, F.lit(k + 2)) for k in range(N_INT_FIELDS)]
     cats = [F.try_element_at(parts, F.lit(k + 2 + N_INT_FIELDS)) for k in range(N_CAT_FIELDS)]
-    int_ok = F.lit(True)
-    for v in ints:
-        int_ok = int_ok & (v.isNull() | (v == "") | (v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()))
-    cat_ok = F.lit(True)
-    for v in cats:
-        cat_ok = cat_ok & (v.isNull() | (v == "") | v.rlike(CATEGORY_PATTERN))
+    int_ok = F.forall(
+        F.slice(parts, 2, N_INT_FIELDS),
+        lambda v: (v == "") | (v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()),
+    )
+    cat_ok = F.forall(
+        F.slice(parts, 2 + N_INT_FIELDS, N_CAT_FIELDS), lambda v: (v == "") | v.rlike(CATEGORY_PATTERN)
+    )
     reason = (
         F.when(F.size(parts) != N_FIELDS, F.lit("field_count"))
         .when(~F.element_at(parts, 1).isin("0", "1"), F.lit("label"))
         .when(~int_ok, F.lit("integer_field"))
         .when(~cat_ok, F.lit("categorical_field"))
     )
-    typed = [F.element_at(parts, 1).try_cast("int").alias("label")]
+    typed = [F.try_element_at(parts, F.lit(1)).try_cast("int").alias("label")]
     typed += [
         F.when(v == "", None).otherwise(v.try_cast("bigint")).alias(f"i{k + 1}")
         for k, v in enumerate(ints)
