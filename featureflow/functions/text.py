@@ -31,8 +31,15 @@ def clean_text(text: Column) -> Column:
 
 
 def words(clean: Column) -> Column:
-    """Split a cleaned line at runs of Unicode white space; no empty words."""
-    return F.filter(F.split(clean, WHITESPACE_CLASS + "+"), lambda w: w != F.lit(""))
+    """Split a cleaned line at runs of Unicode white space; no empty words.
+
+    The input must be cleaned (no outer white space), so only an empty line would split into
+    an empty token; it gives an empty array instead. No higher-order function is involved,
+    so the expression stays in generated code.
+    """
+    return F.when(clean == "", F.array().cast("array<string>")).otherwise(
+        F.split(clean, WHITESPACE_CLASS + "+")
+    )
 
 
 def space_tokens(clean: Column) -> Column:

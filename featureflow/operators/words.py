@@ -58,27 +58,31 @@ def approximate_distinct_words(corpus: DataFrame, rsd: float = 0.01) -> DataFram
 
 
 def approximate_top_words(corpus: DataFrame, k: int = 15, candidates: int = 500,
-                          sample_rows: int = 2_000_000) -> DataFrame:
+                          sample_lines: int = 200_000) -> DataFrame:
     """Heavy hitters from a key-hashed sample of lines, re-counted exactly.
 
-    The sample (at most about ``sample_rows`` word occurrences) proposes ``candidates``
-    words; their exact counts are then taken in one pass with a broadcast semi-join on a
-    table whose size is fixed by ``candidates``. Reported counts are exact, and a word
-    frequent enough to rank in the top k is found unless the sample misses it entirely.
+    Lines are sampled by a hash of line_id before any shuffle (about ``sample_lines`` of
+    them, so all copies of a line fall on the same side), and the sample proposes
+    ``candidates`` words. One full pass then counts only those words exactly, through a
+    broadcast semi-join on a table whose size is fixed by ``candidates``. Reported counts
+    are exact; a word frequent enough to rank in the top k is missed only if the sample
+    misses it entirely.
     """
-    words = word_occurrences(corpus, "line_id")
-    total = words.agg(F.count(F.lit(1)).alias("n"))
-    fraction = F.least(F.lit(1.0), F.lit(float(sample_rows)) / F.greatest(F.col("n"), F.lit(1)))
-    sampled = (
-        words.crossJoin(F.broadcast(total.select(fraction.alias("_f"))))
-        .where(F.pmod(F.xxhash64("line_id"), F.lit(1_000_000)) < F.col("_f") * 1_000_000)
+    rows = corpus.agg(F.count(F.lit(1)).alias("_rows"))
+    fraction = F.least(F.lit(1.0), F.lit(float(sample_lines)) / F.greatest(F.col("_rows"), F.lit(1)))
+    bucket = F.pmod(F.xxhash64("line_id"), F.lit(1_000_000))
+    sampled_lines = (
+        corpus.select("line_id", "text")
+        .crossJoin(F.broadcast(rows.select(fraction.alias("_f"))))
+        .where(bucket < F.col("_f") * 1_000_000)
+        .drop("_f")
     )
     proposed = top_k(
-        sampled.groupBy("word").agg(F.count(F.lit(1)).alias("c")),
+        word_occurrences(sampled_lines).groupBy("word").agg(F.count(F.lit(1)).alias("c")),
         candidates, [F.col("c").desc(), F.col("word").asc()],
     ).select("word")
     exact = (
-        words.join(F.broadcast(proposed), "word", "left_semi")
+        word_occurrences(corpus).join(F.broadcast(proposed), "word", "left_semi")
         .groupBy("word").agg(F.count(F.lit(1)).alias("est_count"))
     )
     ranked = top_k(exact, k, [F.col("est_count").desc(), F.col("word").asc()])

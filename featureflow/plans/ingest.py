@@ -8,10 +8,12 @@ re-delivered input leaves them unchanged.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureflow.operators.encoding import merge_into_dictionary, one_hot_dictionary
+from featureflow.plans.sql_fragments import AD_VALID_CTE
 from featureflow.session import job_folder, read_table
 from featureflow.sources import keyed_table as K
 from featureflow.sources.adlog import IMPRESSION_COLUMNS, feature_pairs, parse_ad_lines, validate_impressions
@@ -22,7 +24,7 @@ SONG_COLUMNS = ["record_id", "year", "features", "received_at"]
 
 def load_song_lines(raw: DataFrame, output: str) -> DataFrame:
     """Validate song records and upsert them into ``<output>/table`` and ``<output>/quarantine``."""
-    checked = validate_song_lines(raw, "source_file", "received_at")
+    checked = validate_song_lines(raw, "source_file", "received_at").persist(StorageLevel.MEMORY_AND_DISK)
     K.insert_new(
         checked.where(F.col("reason").isNull()).select(*SONG_COLUMNS, "source_file"),
         f"{output}/table", "record_id",
@@ -31,6 +33,7 @@ def load_song_lines(raw: DataFrame, output: str) -> DataFrame:
         checked.where(F.col("reason").isNotNull()).select("record_id", "source_file", "line", "reason"),
         f"{output}/quarantine", "record_id",
     )
+    checked.unpersist()
     return K.read_table(raw.sparkSession, f"{output}/table")
 
 
@@ -44,7 +47,7 @@ def song_lines_ingest(spark: SparkSession, table_dir: str, output: str | None =
 
 def load_ad_lines(raw: DataFrame, output: str) -> DataFrame:
     """Validate display-log lines and upsert typed impressions and quarantined lines."""
-    checked = validate_impressions(raw)
+    checked = validate_impressions(raw).persist(StorageLevel.MEMORY_AND_DISK)
     K.insert_new(
         checked.where(F.col("reason").isNull()).select(*IMPRESSION_COLUMNS),
         f"{output}/table", "line_id",
@@ -53,6 +56,7 @@ def load_ad_lines(raw: DataFrame, output: str) -> DataFrame:
         checked.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "line", "reason"),
         f"{output}/quarantine", "line_id",
     )
+    checked.unpersist()
     return K.read_table(raw.sparkSession, f"{output}/table")
 
 
@@ -133,3 +137,20 @@ SELECT line_id, CAST(parts[1] AS INTEGER) AS label,
   shown_at, received_at
 FROM ok
 """
+
+
+OHE_DICTIONARY_UPSERT_SQL = f"""
+WITH {AD_VALID_CTE},
+bp AS (
+  SELECT p.field, p.value, a.received_at < TIMESTAMPTZ '2026-03-16 00:00:00+00' AS old
+  FROM pairs p JOIN ad a USING (line_id)
+),
+ex AS (SELECT DISTINCT field, value FROM bp WHERE old),
+exi AS (SELECT field, value, row_number() OVER (ORDER BY field, value) - 1 AS idx FROM ex),
+nw AS (SELECT DISTINCT field, value FROM bp WHERE NOT old EXCEPT SELECT field, value FROM ex),
+nwi AS (SELECT field, value, (SELECT count(*) FROM ex) + row_number() OVER (ORDER BY field, value) - 1 AS idx
+        FROM nw)
+SELECT CAST(field AS INTEGER) AS field, value, CAST(idx AS BIGINT) AS idx, 'existing' AS batch FROM exi
+UNION ALL
+SELECT CAST(field AS INTEGER), value, CAST(idx AS BIGINT), 'new' FROM nwi
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureflow.functions.text import clean_text, words
+from featureflow.functions.text import WHITESPACE_CLASS, clean_text, words
 
 
 def distinct_lines(corpus: DataFrame, *columns: str) -> DataFrame:
@@ -30,5 +30,14 @@ def line_words(corpus: DataFrame, *columns: str) -> DataFrame:
 
 
 def word_occurrences(corpus: DataFrame, *columns: str) -> DataFrame:
-    """One row per word occurrence (``word`` plus the requested line columns)."""
-    return line_words(corpus, *columns).select(*columns, F.explode("words").alias("word"))
+    """One row per word occurrence (``word`` plus the requested line columns).
+
+    A cleaned line has no outer white space, so splitting it yields an empty token only for
+    an empty line; a plain filter after the explode drops it and keeps the stage in
+    generated code.
+    """
+    return (
+        cleaned_lines(corpus, *columns)
+        .select(*columns, F.explode(F.split("clean_text", WHITESPACE_CLASS + "+")).alias("word"))
+        .where(F.col("word") != "")
+    )
