@@ -78,14 +78,22 @@ def sparse_from_buckets(buckets: Column, size: int) -> Column:
     ``buckets`` is read once per distinct bucket, so pass a column reference rather than
     an expensive expression (see ``encoding.with_hashed_features``).
     """
-    return sparse_counts(F.sort_array(F.array_distinct(buckets)), buckets, size)
+    ordered = F.sort_array(buckets)
+    return sparse_counts(F.array_distinct(ordered), ordered, size)
 
 
 def sparse_counts(uniq: Column, buckets: Column, size: int) -> Column:
     """Sparse vector over the ascending distinct ids ``uniq``; each value counts its id in
-    ``buckets``."""
+    ``buckets``, which must be sorted ascending.
+
+    In a sorted array an id's count is the gap between its first position and the next
+    id's first position, so each row needs one native lookup per distinct id.
+    """
+    firsts = F.transform(uniq, lambda u: F.array_position(buckets, u))
+    after_last = (F.size(buckets) + 1).cast("long")
     counts = F.transform(
-        uniq, lambda u: F.size(F.filter(buckets, lambda x: x == u)).cast("double")
+        firsts,
+        lambda a, i: (F.coalesce(F.try_element_at(firsts, i + 2), after_last) - a).cast("double"),
     )
     return F.struct(
         F.lit(size).cast("int").alias("size"),

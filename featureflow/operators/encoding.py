@@ -82,8 +82,8 @@ def with_hashed_features(df: DataFrame, features: str = "features", out: str = "
     computed in its own projection so each token is hashed once.
     """
     staged = (
-        df.withColumn("_buckets", hashed_buckets(F.col(features), num_buckets))
-        .withColumn("_uniq", F.sort_array(F.array_distinct("_buckets")))
+        df.withColumn("_buckets", F.sort_array(hashed_buckets(F.col(features), num_buckets)))
+        .withColumn("_uniq", F.array_distinct("_buckets"))
     )
     return staged.withColumn(
         out, sparse_counts(F.col("_uniq"), F.col("_buckets"), num_buckets)
