@@ -74,3 +74,9 @@ def test_logistic_matches_row_by_row(spark):
     losses = mean_log_loss(training_table(df), got[15], d)["all"][1]
     p = 1 / (1 + np.exp(-np.clip(xb @ got[15][0], -20, 20)))
     assert np.isclose(losses[0], np.mean(np.where(y == 1, -np.log(p), -np.log(1 - p))))
+    # A row with no stored entries is scored by the intercept alone.
+    empty = spark.createDataFrame([(1.0, (d, [], []))], df.schema)
+    n, loss = mean_log_loss(training_table(df.unionByName(empty)), got[15], d)["all"]
+    p0 = 1 / (1 + np.exp(-np.clip(got[15][0][d], -20, 20)))
+    assert n == len(rows) + 1
+    assert np.isclose(loss[0], (losses[0] * len(rows) - np.log(p0)) / (len(rows) + 1))
