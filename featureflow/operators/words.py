@@ -43,7 +43,9 @@ def word_totals(corpus: DataFrame) -> DataFrame:
 
 def word_line_totals(corpus: DataFrame) -> DataFrame:
     """One row: total words and the number of lines giving at least one word."""
-    sizes = line_words(corpus).select(F.size("words").alias("n"))
+    sizes = line_words(corpus).select(
+        F.when(F.col("words").isNull(), F.lit(0)).otherwise(F.size("words")).alias("n")
+    )
     return sizes.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_words"),
         F.count(F.when(F.col("n") > 0, 1)).cast("long").alias("n_lines_with_words"),

@@ -57,7 +57,8 @@ def corpus_ingest(spark: SparkSession, landing: str, output: str, checkpoint: st
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = cleaned_lines(batch, "work_id", "file_name", "line_no", "loaded_at").select(
             "line_id", "work_id", "file_name", "line_no", "loaded_at", "clean_text",
-            F.coalesce(F.size(words(F.col("clean_text"))), F.lit(0)).cast("int").alias("n_words"),
+            F.when(F.col("clean_text").isNull(), F.lit(0))
+            .otherwise(F.size(words(F.col("clean_text")))).cast("int").alias("n_words"),
         )
         K.insert_new(lines, f"{output}/lines", "line_id")
 
