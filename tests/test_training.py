@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from featureflow.operators.linalg import collect_moments, moment_sums
 from featureflow.operators.linear import gradient_descent
-from featureflow.operators.logistic import Candidate, fit_logistic, mean_log_loss, training_table
+from featureflow.operators.logistic import (
+    Candidate, fit_logistic, fit_logistic_model, mean_log_loss, training_table,
+)
 
 
 def _descent(x, y, iterations, step, reg, intercept=True):
@@ -80,3 +82,28 @@ def test_logistic_matches_row_by_row(spark):
     p0 = 1 / (1 + np.exp(-np.clip(got[15][0][d], -20, 20)))
     assert n == len(rows) + 1
     assert np.isclose(loss[0], (losses[0] * len(rows) - np.log(p0)) / (len(rows) + 1))
+
+
+def test_wide_models_train_by_joins(spark):
+    rng = np.random.RandomState(5)
+    d, n = 12, 60
+    rows, dense = [], np.zeros((n, d))
+    for i in range(n):
+        idx = sorted(rng.choice(d, 3, replace=False).tolist())
+        dense[i, idx] = 1.0
+        rows.append((float(rng.rand() < 0.4), (d, idx, [1.0, 1.0, 1.0])))
+    rows.append((0.0, (d, [], [])))
+    dense = np.vstack([dense, np.zeros((1, d))])
+    df = spark.createDataFrame(rows, "label double, features struct<size:int,indices:array<int>,values:array<double>>")
+    cands = [Candidate(10.0, 1e-3), Candidate(1.0, 0.1)]
+    wide = fit_logistic_model(training_table(df), d, cands, 4, max_broadcast_bytes=0)[4]
+    narrow = fit_logistic_model(training_table(df), d, cands, 4)[4]
+    assert wide.dense is None and narrow.dense is not None
+    for c in range(2):
+        got = {r.feature_index: r.weight for r in wide.weights_frame(spark, c).collect()}
+        assert sorted(got) == list(range(-1, d))
+        want = narrow.dense[c]
+        assert np.allclose([got[i] for i in range(d)] + [got[-1]], want, rtol=1e-9, atol=1e-12)
+    a = wide.mean_log_loss(training_table(df))["all"]
+    b = narrow.mean_log_loss(training_table(df))["all"]
+    assert a[0] == b[0] == n + 1 and np.allclose(a[1], b[1], rtol=1e-9)
