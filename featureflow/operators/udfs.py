@@ -56,34 +56,46 @@ def flat_map_rows(df: DataFrame, fn: Callable[..., Iterable[tuple]], inputs: lis
 
 
 def fold_by_key(df: DataFrame, key: list[str], value: str, fn: Callable[[Any, Any], Any],
-                result_type: str, salt_buckets: int = 64, salt_by: str | None = None) -> DataFrame:
+                result_type: str) -> DataFrame:
     """Fold ``value`` per key with an associative, commutative ``fn``; a global fold when
     ``key`` is empty.
 
-    The fold runs twice: first per (key, salt), so a key holding a large share of the rows
-    is split over ``salt_buckets`` groups, then over the partial results of each key.
-    NULL values are skipped; a key whose values are all NULL folds to NULL.
+    Each task first folds its own rows batch by batch into one accumulator per key (a
+    combiner, so memory grows with the keys a task sees, not with a key's rows); the final
+    fold per key then sees at most one partial per task. NULL values are skipped; a key
+    whose values are all NULL folds to NULL.
     """
     groups = key or ["_all"]
     base = df if key else df.withColumn("_all", F.lit(0))
-    salt = F.pmod(F.xxhash64(F.col(salt_by) if salt_by else F.monotonically_increasing_id()),
-                  F.lit(salt_buckets))
-    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in base.schema.fields if f.name in groups])
-    schema = f"{schema}, {value} {result_type}"
+    fields = {f.name: f.dataType.simpleString() for f in base.schema.fields}
+    schema = ", ".join(f"{g} {fields[g]}" for g in groups) + f", {value} {result_type}"
+    names = groups + [value]
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = None
+    def absent(v) -> bool:
+        return v is None or (isinstance(v, float) and pd.isna(v))
+
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict[tuple, Any] = {}
+        for pdf in batches:
+            for *k, v in pdf[names].itertuples(index=False, name=None):
+                k = tuple(k)
+                if absent(v):
+                    acc.setdefault(k, None)
+                elif acc.get(k) is None:
+                    acc[k] = v
+                else:
+                    acc[k] = fn(acc[k], v)
+        yield pd.DataFrame([(*k, v) for k, v in acc.items()], columns=names)
+
+    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = None
         for v in pdf[value]:
-            if v is None or (isinstance(v, float) and pd.isna(v)):
-                continue
-            acc = v if acc is None else fn(acc, v)
+            if not absent(v):
+                out = v if out is None else fn(out, v)
         row = {g: pdf[g].iloc[0] for g in groups}
-        row[value] = acc
+        row[value] = out
         return pd.DataFrame([row])
 
-    partial = (
-        base.select(*groups, value, salt.alias("_salt"))
-        .groupBy(*groups, "_salt").applyInPandas(lambda p: fold(p.drop(columns="_salt")), schema)
-    )
-    folded = partial.groupBy(*groups).applyInPandas(fold, schema)
+    partials = base.select(*names).mapInPandas(combine, schema)
+    folded = partials.groupBy(*groups).applyInPandas(finish, schema)
     return folded if key else folded.drop("_all")

@@ -52,4 +52,4 @@ def user_reduce(spark: SparkSession, table_dir: str) -> DataFrame:
         F.element_at("features", 14)["value"].alias("value"),
         F.element_at("features", 1)["value"].try_cast("bigint").alias("count_0"),
     )
-    return fold_by_key(values, ["value"], "count_0", max, "bigint", salt_by="line_id")
+    return fold_by_key(values, ["value"], "count_0", max, "bigint")

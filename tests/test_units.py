@@ -244,3 +244,13 @@ def test_pca_rank_one_and_correlated_points(spark):
     vals, vecs = unit_eigvectors(cov)
     assert np.allclose(vals, [1.94345403, 0.13820481], rtol=1e-5)
     assert np.allclose(np.abs(vecs[:, 0]), [0.68915649, 0.72461254], rtol=1e-5)
+
+
+def test_fold_by_key_matches_a_plain_fold(spark):
+    from featureflow.operators.udfs import fold_by_key
+    rows = [("hot", i) for i in range(500)] + [("a", 3), ("a", None), ("b", None), ("c", -2)]
+    df = spark.createDataFrame(rows, "k string, v long").repartition(5)
+    got = {r.k: r.v for r in fold_by_key(df, ["k"], "v", lambda x, y: x + y, "bigint").collect()}
+    assert got == {"hot": sum(range(500)), "a": 3, "b": None, "c": -2}
+    total = fold_by_key(df, [], "v", max, "bigint").collect()
+    assert [r.v for r in total] == [499]
