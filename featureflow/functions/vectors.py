@@ -76,7 +76,7 @@ def sparse_from_buckets(buckets: Column, size: int) -> Column:
     """Sparse count vector from an array of bucket ids (repeats add up).
 
     ``buckets`` is read once per distinct bucket, so pass a column reference rather than
-    an expensive expression (see ``encoding.with_hashed_features``).
+    an expensive expression (see ``encoding.with_hashed_features_rowwise``).
     """
     ordered = F.sort_array(buckets)
     return sparse_counts(F.array_distinct(ordered), ordered, size)

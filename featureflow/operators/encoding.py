@@ -76,10 +76,38 @@ def hashed_buckets(features: Column, num_buckets: int) -> Column:
 
 def with_hashed_features(df: DataFrame, features: str = "features", out: str = "features",
                          num_buckets: int = HASH_BUCKETS) -> DataFrame:
-    """Replace or add ``out``: the sparse count vector of size B of a categorical record.
+    """Replace ``features`` by ``out``: the sparse count vector of size B of each row's record.
 
-    Distinct tokens per bucket are counted and collisions add up. The bucket array is
-    computed in its own projection so each token is hashed once.
+    Distinct tokens per bucket are counted and collisions add up. Tokens are exploded so
+    hashing runs in generated code, then grouped back by the row's other columns (which
+    must identify the row, e.g. include line_id); a row without tokens gets an empty vector.
+    When ``df`` is partitioned by line_id, as parsed display-log lines are, the groupings
+    reuse that partitioning and nothing is shuffled.
+    """
+    rest = [c for c in df.columns if c != features]
+    tokens = df.select(*rest, F.explode_outer(F.array_distinct(
+        F.transform(features, lambda f: feature_token(f["field"], f["value"]))
+    )).alias("_token"))
+    counts = (
+        tokens.groupBy(*rest, md5_bucket(F.col("_token"), num_buckets).alias("_b"))
+        .agg(F.count("_token").cast("double").alias("_c"))
+    )
+    per_row = counts.groupBy(*rest).agg(F.sort_array(F.collect_list(
+        F.when(F.col("_b").isNotNull(), F.struct("_b", "_c"))
+    )).alias("_e"))
+    vector = F.struct(
+        F.lit(num_buckets).cast("int").alias("size"),
+        F.col("_e._b").cast("array<int>").alias("indices"),
+        F.col("_e._c").cast("array<double>").alias("values"),
+    )
+    return per_row.select(*rest, vector.alias(out))
+
+
+def with_hashed_features_rowwise(df: DataFrame, features: str = "features", out: str = "features",
+                                 num_buckets: int = HASH_BUCKETS) -> DataFrame:
+    """The same vector computed within each row by array functions, with no grouping.
+
+    For streams, where a per-row grouping and join back are not available.
     """
     staged = (
         df.withColumn("_buckets", F.sort_array(hashed_buckets(F.col(features), num_buckets)))

@@ -348,7 +348,7 @@ def feature_density(spark: SparkSession, table_dir: str) -> DataFrame:
         F.col("features.size").cast("long").alias("d"),
         (F.size("features.indices") / F.col("features.size")).alias("share"),
     )
-    hashed = E.with_hashed_features(train.select("features")).select(
+    hashed = E.with_hashed_features(train.select("line_id", "features")).select(
         F.lit("hashed").alias("representation"),
         F.lit(E.HASH_BUCKETS).cast("long").alias("d"),
         (F.size("features.indices") / F.lit(float(E.HASH_BUCKETS))).alias("share"),

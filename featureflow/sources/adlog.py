@@ -31,9 +31,13 @@ def _parts_valid(parts: Column) -> Column:
 
 
 def distinct_raw_lines(ad_log: DataFrame, *columns: str) -> DataFrame:
-    """One row per line_id; rows sharing a line_id are identical copies."""
+    """One row per line_id; rows sharing a line_id are identical copies.
+
+    The rows are hash-partitioned by line_id alone, which the de-duplication and every later
+    per-line grouping or join on line_id can reuse without another shuffle.
+    """
     cols = list(dict.fromkeys(["line_id", "line", *columns]))
-    return ad_log.select(*cols).distinct()
+    return ad_log.select(*cols).repartition("line_id").distinct()
 
 
 def parse_ad_lines(ad_log: DataFrame, *columns: str, dedupe: bool = True) -> DataFrame:

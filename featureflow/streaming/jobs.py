@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from featureflow.functions.metrics import log_loss
 from featureflow.functions.text import clean_text, words
-from featureflow.operators.encoding import with_hashed_features
+from featureflow.operators.encoding import with_hashed_features, with_hashed_features_rowwise
 from featureflow.operators.evaluation import score_logistic_sparse
 from featureflow.plans.ingest import load_song_lines
 from featureflow.sources import keyed_table as K
@@ -171,7 +171,7 @@ def daily_log_loss(spark: SparkSession, landing: str, linear_models: DataFrame,
                    checkpoint: str, model: str = "ctr_hashed", files_per_batch: int = 1) -> None:
     """Daily lines, click rate and mean log loss of a supplied model, by UTC arrival day."""
     raw = _source(spark, landing, AD_LOG_SCHEMA, files_per_batch)
-    valid = with_hashed_features(parse_ad_lines(raw, "received_at", dedupe=False))
+    valid = with_hashed_features_rowwise(parse_ad_lines(raw, "received_at", dedupe=False))
     scored = score_logistic_sparse(valid, linear_models, model)
     daily = (
         scored.withWatermark("received_at", "24 hours")
