@@ -30,8 +30,7 @@ class TokenBytes(dict):
 
     The vocabulary's tokens never cross white space, so a text's ids are those of its stretches
     between white space in turn. Natural text repeats its words, and looking one up is far
-    cheaper than tokenising it again. The class keeps the filled table between the tasks of one
-    Python worker.
+    cheaper than tokenising it again. A Python worker keeps its filled table between tasks.
     """
 
     LIMIT = 1_000_000  # entries; emptied beyond it, which costs time and changes no result
@@ -42,12 +41,16 @@ class TokenBytes(dict):
 
         self.source = tokenizer_json
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
 
     @classmethod
     def of_worker(cls, tokenizer_json: str) -> TokenBytes:
-        found = cls.__dict__.get("_filled")
+        # This class reaches the workers anew with every task; an installed module stays.
+        import tokenizers
+
+        found = getattr(tokenizers, "_featureflow_words", None)
         if found is None or found.source != tokenizer_json:
-            found = cls._filled = cls(tokenizer_json)
+            found = tokenizers._featureflow_words = cls(tokenizer_json)
         return found
 
     def __missing__(self, word: bytes) -> bytes:
@@ -57,11 +60,14 @@ class TokenBytes(dict):
         core = plain.rstrip(b".,")
         if plain != word:
             ids = self[plain]
-        elif core and core != plain and b"<|" not in word and core.decode()[-1].isalnum():
+        elif core and core != plain and b"<|" not in word and core.decode().lower()[-1].isalnum():
             ids = self[core] + self[plain[len(core):]]
         else:
-            encoded = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            ids = b"".join(i.to_bytes(4, "little") for i in encoded)
+            if word.isalpha():  # ASCII letters, already in lower case: one word for the model as it is
+                found = [t.id for t in self.model.tokenize(word.decode())]
+            else:
+                found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            ids = b"".join([i.to_bytes(4, "little") for i in found])
         if len(self) >= self.LIMIT:
             self.clear()
         self[word] = ids
