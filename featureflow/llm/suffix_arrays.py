@@ -298,8 +298,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     keyed = docs.select("doc_id", F.unhex(F.md5(text)).alias("key"), text.alias("text"))
-    texts = keyed.groupBy("key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
-    spans = repeated_spans(texts.select("key", "text"))
+    # Counted apart from the texts: the plan then moves the texts once and reads them three times.
+    texts = keyed.groupBy("key").agg(F.first("text").alias("text"))
+    copied = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    spans = repeated_spans(texts)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -307,7 +309,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for key, text, copies, spans in zip(*batch.columns):
                 text, merged = text.as_py(), []
                 found = [(s["start"], s["end"]) for s in spans.as_py() or ()]
-                for a, b in sorted(found) if copies.as_py() == 1 else [(0, len(text))] * (len(text) >= LENGTH):
+                for a, b in sorted(found) if copies.as_py() is None else [(0, len(text))] * (len(text) >= LENGTH):
                     if merged and a <= merged[-1][1]:
                         merged[-1][1] = max(b, merged[-1][1])
                     else:
@@ -323,7 +325,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
                                              names=["key", *(x.split()[0] for x in RESULT.split(", ")[:5])])
 
-    measured = kept(texts.join(spans, "key", "left").select("key", "text", "copies", "spans").mapInArrow(measure, f"key binary, {RESULT}"))
+    measured = kept(texts.join(spans, "key", "left").join(copied, "key", "left").select("key", "text", "copies", "spans").mapInArrow(measure, f"key binary, {RESULT}"))
     return keyed.select("doc_id", "key").join(measured, "key").drop("key")
 
 
