@@ -19,7 +19,7 @@ from featureflow.llm.components import connected_components
 from featureflow.llm.shared import kept
 from featureflow.session import read_table
 
-SHINGLE = 5  # bytes
+SHINGLE = 8  # bytes; shorter ones are common to most lines of a language
 BANDS = 10
 ROWS = 5
 SIMILAR = 0.8
@@ -70,7 +70,7 @@ def jaccard(a: bytes, b: bytes) -> float:
 
 
 def _plain(line: Column) -> Column:
-    return F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
+    return F.lower(F.trim(line))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
