@@ -39,7 +39,8 @@ class BlockMaxIndex:
     """Exact nearest examples by cosine, skipping blocks whose bound is too low."""
 
     def __init__(self, weights: np.ndarray):
-        order = np.argsort(weights.argmax(axis=1), kind="stable")  # alike examples share a block: tighter bounds
+        heaviest = weights.argmax(axis=1) if weights.size else np.arange(len(weights))
+        order = np.argsort(heaviest, kind="stable")  # alike examples share a block: tighter bounds
         self.ids = order
         self.blocks = [weights[order[i:i + BLOCK]] for i in range(0, len(order), BLOCK)]
         self.most = np.array([b.max(axis=0) for b in self.blocks]).reshape(len(self.blocks), weights.shape[1])
