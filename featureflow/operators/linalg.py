@@ -41,9 +41,12 @@ def sum_and_mean(df: DataFrame, vec: str, group: list[str]) -> DataFrame:
 
 
 def center(df: DataFrame, vec: str, group: list[str], out: str = "centred") -> DataFrame:
-    """Subtract the group's mean vector from each row's vector."""
+    """Subtract the group's mean vector from each row's vector.
+
+    For a few large groups: their means, one row each, go to every task.
+    """
     means = sum_and_mean(df, vec, group).select(*group, F.col("mean").alias("_mean"))
-    return df.join(means, group).withColumn(
+    return df.join(F.broadcast(means), group).withColumn(
         out, F.zip_with(F.col(vec), F.col("_mean"), lambda a, b: a - b)
     ).drop("_mean")
 

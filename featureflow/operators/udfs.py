@@ -8,21 +8,27 @@ from __future__ import annotations
 
 from typing import Any, Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 
 def map_rows(df: DataFrame, fn: Callable[..., Any], inputs: list[str], output: str,
              return_type: T.DataType | str) -> DataFrame:
-    """Add ``output`` = fn(*row values of ``inputs``) for every row."""
+    """Add ``output`` = fn(*row values of ``inputs``), called once for every row.
 
-    @F.pandas_udf(return_type)
-    def apply(*cols: pd.Series) -> pd.Series:
-        return pd.Series([fn(*vals) for vals in zip(*cols)])
+    Values arrive as plain Python objects (None for NULL), so integers of any size stay exact.
+    """
+    kind = to_arrow_type(return_type if isinstance(return_type, T.DataType) else T._parse_datatype_string(return_type))
+
+    @F.arrow_udf(return_type)
+    def apply(*cols: pa.Array) -> pa.Array:
+        return pa.array([fn(*vals) for vals in zip(*(c.to_pylist() for c in cols))], kind)
 
-    return df.withColumn(output, apply(*[F.col(c) for c in inputs]))
+    # Otherwise a later filter on the output would call the function a second time.
+    return df.withColumn(output, apply.asNondeterministic()(*[F.col(c) for c in inputs]))
 
 
 def filter_rows(df: DataFrame, predicate: Callable[..., bool], inputs: list[str]) -> DataFrame:
@@ -40,62 +46,51 @@ def flat_map_rows(df: DataFrame, fn: Callable[..., Iterable[tuple]], inputs: lis
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     kept = [f for f in df.schema.fields if f.name in keep]
     full = T.StructType(kept + list(out_schema.fields))
-    names = [f.name for f in full.fields]
 
-    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for rec in pdf.itertuples(index=False):
-                d = rec._asdict()
-                prefix = tuple(d[k] for k in keep)
-                for item in fn(*(d[c] for c in inputs)):
-                    rows.append(prefix + tuple(item))
-            yield pd.DataFrame(rows, columns=names)
+    arrow = pa.schema([(f.name, to_arrow_type(f.dataType)) for f in full.fields])
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {name: batch.column(i).to_pylist() for i, name in enumerate(batch.schema.names)}
+            rows = [(*prefix, *item)
+                    for prefix, values in zip(zip(*(columns[k] for k in keep)) if keep else [()] * batch.num_rows,
+                                              zip(*(columns[c] for c in inputs)))
+                    for item in fn(*values)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(arrow)], schema=arrow)
 
-    return df.select(*dict.fromkeys(keep + inputs)).mapInPandas(per_batch, full)
+    return df.select(*dict.fromkeys(keep + inputs)).mapInArrow(per_batch, full)
 
 
 def fold_by_key(df: DataFrame, key: list[str], value: str, fn: Callable[[Any, Any], Any],
                 result_type: str) -> DataFrame:
-    """Fold ``value`` per key with an associative, commutative ``fn``; a global fold when
-    ``key`` is empty.
+    """Fold ``value`` per key with an associative, commutative ``fn``; a global fold when ``key`` is empty.
 
-    Each task first folds its own rows batch by batch into one accumulator per key (a
-    combiner, so memory grows with the keys a task sees, not with a key's rows); the final
-    fold per key then sees at most one partial per task. NULL values are skipped; a key
-    whose values are all NULL folds to NULL.
+    Rows are sorted by key within each task, which folds one key at a time: memory grows neither with
+    keys nor with a key's rows. The final fold sees one partial a task and key. Values are plain Python
+    objects. NULL and NaN are skipped; a key without other values folds to NULL.
     """
     groups = key or ["_all"]
-    base = df if key else df.withColumn("_all", F.lit(0))
-    fields = {f.name: f.dataType.simpleString() for f in base.schema.fields}
-    schema = ", ".join(f"{g} {fields[g]}" for g in groups) + f", {value} {result_type}"
-    names = groups + [value]
-
-    def absent(v) -> bool:
-        return v is None or (isinstance(v, float) and pd.isna(v))
-
-    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[tuple, Any] = {}
-        for pdf in batches:
-            for *k, v in pdf[names].itertuples(index=False, name=None):
-                k = tuple(k)
-                if absent(v):
-                    acc.setdefault(k, None)
-                elif acc.get(k) is None:
-                    acc[k] = v
-                else:
-                    acc[k] = fn(acc[k], v)
-        yield pd.DataFrame([(*k, v) for k, v in acc.items()], columns=names)
-
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = None
-        for v in pdf[value]:
-            if not absent(v):
-                out = v if out is None else fn(out, v)
-        row = {g: pdf[g].iloc[0] for g in groups}
-        row[value] = out
-        return pd.DataFrame([row])
-
-    partials = base.select(*names).mapInPandas(combine, schema)
-    folded = partials.groupBy(*groups).applyInPandas(finish, schema)
+    base = (df if key else df.withColumn("_all", F.lit(0))).select(*groups, F.col(value).cast(result_type).alias(value))
+    schema = base.schema
+    arrow = pa.schema([(f.name, to_arrow_type(f.dataType)) for f in schema.fields])
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, total, done = None, None, []
+        for batch in batches:
+            for *k, v in zip(*(c.to_pylist() for c in batch.columns)):
+                if k != current:
+                    if current is not None:
+                        done.append((*current, total))
+                    current, total = k, None
+                if v is not None and v == v:
+                    total = v if total is None else fn(total, v)
+            yield table(done)
+            done = []
+        yield table([(*current, total)] if current is not None else [])
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(arrow)], schema=arrow)
+
+    partials = base.sortWithinPartitions(*groups).mapInArrow(fold, schema)
+    folded = partials.repartition(*groups).sortWithinPartitions(*groups).mapInArrow(fold, schema)
     return folded if key else folded.drop("_all")

@@ -59,33 +59,15 @@ def approximate_distinct_words(corpus: DataFrame, rsd: float = 0.01) -> DataFram
     )
 
 
-def approximate_top_words(corpus: DataFrame, k: int = 15, candidates: int = 500,
-                          sample_lines: int = 200_000) -> DataFrame:
-    """Heavy hitters from a key-hashed sample of lines, re-counted exactly.
-
-    Lines are sampled by a hash of line_id before any shuffle (about ``sample_lines`` of
-    them, so all copies of a line fall on the same side), and the sample proposes
-    ``candidates`` words. One full pass then counts only those words exactly, through a
-    broadcast semi-join on a table whose size is fixed by ``candidates``. Reported counts
-    are exact; a word frequent enough to rank in the top k is missed only if the sample
-    misses it entirely.
+def approximate_top_words(corpus: DataFrame, k: int = 15, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent words from a mergeable frequent-items sketch, in one pass.
+
+    Each task keeps up to ``tracked`` words and the sketches merge, so nothing is sampled and memory
+    doesn't grow with the corpus. Counts are off by at most about 3.5 / ``tracked`` of all words, and
+    no word that leads the k-th by more than twice that is missed.
     """
-    rows = corpus.agg(F.count(F.lit(1)).alias("_rows"))
-    fraction = F.least(F.lit(1.0), F.lit(float(sample_lines)) / F.greatest(F.col("_rows"), F.lit(1)))
-    bucket = F.pmod(F.xxhash64("line_id"), F.lit(1_000_000))
-    sampled_lines = (
-        corpus.select("line_id", "text")
-        .crossJoin(F.broadcast(rows.select(fraction.alias("_f"))))
-        .where(bucket < F.col("_f") * 1_000_000)
-        .drop("_f")
-    )
-    proposed = top_k(
-        word_occurrences(sampled_lines).groupBy("word").agg(F.count(F.lit(1)).alias("c")),
-        candidates, [F.col("c").desc(), F.col("word").asc()],
-    ).select("word")
-    exact = (
-        word_occurrences(corpus).join(F.broadcast(proposed), "word", "left_semi")
-        .groupBy("word").agg(F.count(F.lit(1)).alias("est_count"))
-    )
-    ranked = top_k(exact, k, [F.col("est_count").desc(), F.col("word").asc()])
+    sketch = word_occurrences(corpus).agg(F.expr(f"approx_top_k(word, {4 * k}, {tracked})").alias("top"))
+    rows = sketch.select(F.explode("top").alias("_top")).select(
+        F.col("_top.item").alias("word"), F.col("_top.count").alias("est_count"))
+    ranked = top_k(rows, k, [F.col("est_count").desc(), F.col("word").asc()])
     return ranked.select(F.col("rank").cast("int"), "word", F.col("est_count").cast("long"))

@@ -214,6 +214,14 @@ SELECT bucket, CAST(count(*) AS BIGINT) AS n_features FROM b GROUP BY bucket
 """
 
 
+def ohe_dictionary_prune(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
+    """The training dictionary without features of fewer than ``k`` lines, numbered anew."""
+    train = ads(spark, table_dir).where(F.col("split") == "train")
+    kept = E.one_hot_dictionary(feature_pairs(train), with_counts=True).where(F.col("n_rows") >= k)
+    return global_index(kept.withColumnRenamed("idx", "old_idx"), [F.col("old_idx")], "idx").select(
+        "field", "value", "old_idx", "idx", "n_rows")
+
+
 def ohe_encode_strict(spark: SparkSession, table_dir: str) -> DataFrame:
     """Training lines one-hot encoded; a pair missing from the dictionary is an error."""
     df = ads(spark, table_dir)
@@ -566,22 +574,15 @@ FROM ad GROUP BY parts[15]
 
 # ---------------------------------------------------------------------------- sketches
 
-def approx_field_cardinality(spark: SparkSession, table_dir: str, exact_below: int = 1000) -> DataFrame:
-    """HyperLogLog++ distinct counts per field; fields estimated small are counted exactly.
+def approx_field_cardinality(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct values per field from a HyperLogLog sketch (standard error 0.8%).
 
-    The exact pass only touches fields whose estimate is at most ``exact_below``, so its
-    distinct values are bounded.
+    The sketch lists the hashes themselves while they are few, so small counts come out exact.
     """
     pairs = feature_pairs(parse_lines(_log(spark, table_dir)))
-    est = pairs.groupBy("field").agg(F.approx_count_distinct("value", 0.01).alias("_est"))
-    small = est.where(F.col("_est") <= exact_below).select("field")
-    exact = (
-        pairs.join(F.broadcast(small), "field", "left_semi")
-        .groupBy("field").agg(F.count_distinct("value").alias("_exact"))
-    )
-    return est.join(exact, "field", "left").select(
-        "field", F.coalesce("_exact", "_est").cast("double").alias("estimate")
-    )
+    value = F.concat(F.lit("="), "value")  # the sketch skips empty strings
+    return pairs.groupBy("field").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, 14)).cast("double").alias("estimate"))
 
 
 def approx_int_field_quantiles(spark: SparkSession, table_dir: str, accuracy: int = 10000) -> DataFrame:

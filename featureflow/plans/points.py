@@ -165,7 +165,7 @@ def _scores(pts: DataFrame, pca: DataFrame) -> DataFrame:
         F.transform(F.sort_array(F.collect_list(F.struct("rank", "component"))), lambda c: c["component"])
         .alias("_comps")
     )
-    return pts.join(comps, "set_name").select(
+    return pts.join(F.broadcast(comps), "set_name").select(
         "point_id", "set_name",
         F.transform("_comps", lambda c: V.dot(F.col("features"), c)).alias("scores"),
     )

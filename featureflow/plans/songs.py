@@ -14,7 +14,7 @@ from featureflow.operators.linalg import (
 from featureflow.operators.linear import finite_or_none, gradient_descent
 from featureflow.operators.ordering import top_k
 from featureflow.plans.sql_fragments import AD_VALID_CTE, SONG_VALID_CTE
-from featureflow.session import read_table
+from featureflow.session import job_folder, read_table
 from featureflow.sources.adlog import parse_ad_lines, with_split
 from featureflow.sources.models import attach_model
 from featureflow.sources.songs import labelled_songs, parse_song_lines as parse_lines, shift_labels
@@ -470,16 +470,21 @@ def regression_tuning_surface(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "iterations int, reg_param double, val_rmse double")
 
 
+SONG_STEP = 0.1
+
+
 def song_year_regression(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Interaction ridge model (156 features, T 500, step 1, L 1e-10) against the mean baseline."""
+    """Interaction ridge model (156 features, 500 steps, penalty 1e-10) against the mean baseline."""
     m = song_moments(spark, table_dir, interactions=True)
-    w = gradient_descent(m["train"], 500, step=1.0, reg=1e-10).weights[500]
-    mu = m["train"].sy / m["train"].n if "train" in m and m["train"].n else float("nan")
+    train = m.get("train")
+    w = gradient_descent(train, 500, step=SONG_STEP, reg=1e-10).weights[500] if train else None
+    mu = train.sy / train.n if train else float("nan")
     rows = []
     for split in SPLITS:
         s = m.get(split)
-        if s is None:
-            rows += [(split, "baseline", 0, None), (split, "interactions", 0, None)]
+        if s is None or train is None:
+            n = int(s.n) if s else 0
+            rows += [(split, "baseline", n, None), (split, "interactions", n, None)]
             continue
         base = np.sqrt(max(s.syy - 2 * mu * s.sy + s.n * mu * mu, 0.0) / s.n)
         rows.append((split, "baseline", int(s.n), finite_or_none(base)))
@@ -487,6 +492,27 @@ def song_year_regression(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "split string, model string, n_rows bigint, rmse double")
 
 
+def song_ridge_closed_form(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
+    """RMSE of the exact ridge solution beside that of 500 decaying steps, per split.
+
+    Both come from the same moments. The exact weights are written to ``<output>/weights``, the
+    intercept at feature -1.
+    """
+    m = song_moments(spark, table_dir, interactions=True)
+    schema = "split string, solver string, n_rows bigint, rmse double"
+    if "train" not in m:
+        return spark.createDataFrame([], schema)
+    train, reg = m["train"], 1e-10
+    exact = np.linalg.lstsq(train.xtx / train.n + reg * np.eye(train.k), train.xty / train.n, rcond=None)[0]
+    steps = gradient_descent(train, 500, step=SONG_STEP, reg=reg).weights[500]
+    weights = [(-1 if i == train.k - 1 else i, float(v)) for i, v in enumerate(exact)]
+    spark.createDataFrame(weights, "feature int, weight double").write.parquet(
+        f"{output or job_folder(spark, 'song_ridge_closed_form')}/weights")
+    rows = [(split, solver, int(m[split].n), m[split].rmse(w))
+            for split in SPLITS if split in m for solver, w in (("exact", exact), ("steps", steps))]
+    return spark.createDataFrame(rows, schema)
+
+
 # ---------------------------------------------------------------------------- PCA of features
 
 def song_feature_pca(spark: SparkSession, table_dir: str, k: int = 3) -> DataFrame:

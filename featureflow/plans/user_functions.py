@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureflow.operators.udfs import filter_rows, flat_map_rows, fold_by_key, map_rows
+from featureflow.operators.udfs import flat_map_rows, fold_by_key, map_rows
 from featureflow.session import read_table
 from featureflow.sources.adlog import parse_ad_lines
 from featureflow.sources.corpus import distinct_lines
@@ -26,8 +26,8 @@ def speaker_of(text: str | None) -> str | None:
 def user_map(spark: SparkSession, table_dir: str) -> DataFrame:
     """Named functions over corpus lines: keep lines with a speaker tag, and extract it."""
     lines = distinct_lines(read_table(spark, table_dir, "corpus_lines"), "work_id", "text")
-    tagged = filter_rows(lines, lambda t: speaker_of(t) is not None, ["text"])
-    return map_rows(tagged, speaker_of, ["text"], "speaker", "string").select("line_id", "work_id", "speaker")
+    tagged = map_rows(lines, speaker_of, ["text"], "speaker", "string")
+    return tagged.where(F.col("speaker").isNotNull()).select("line_id", "work_id", "speaker")
 
 
 def letter_words(text: str | None):

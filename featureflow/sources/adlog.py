@@ -16,8 +16,8 @@ N_FEATURES = 39
 N_INT_FIELDS = 13
 N_CAT_FIELDS = 26
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-CATEGORY_PATTERN = r"^[0-9a-f]{8}$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+CATEGORY_PATTERN = r"^[0-9a-f]{8}\z"
 
 
 def field_parts(line: Column) -> Column:

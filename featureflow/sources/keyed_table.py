@@ -22,10 +22,15 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def _has_data(fs, folder) -> bool:
+    """Whether ``folder`` holds committed data files; success markers may be turned off."""
+    return fs.exists(folder) and any(s.getPath().getName().startswith("part-") for s in fs.listStatus(folder))
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table written by a committed Spark job."""
     fs, hpath = _fs(spark, path)
-    return fs.exists(hpath) and fs.exists(hpath.suffix("/_SUCCESS")) or _has_versions(spark, path)
+    return _has_data(fs, hpath) or _has_versions(spark, path)
 
 
 def _has_versions(spark: SparkSession, path: str) -> bool:
@@ -39,7 +44,7 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     out = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if name.startswith(_VERSION_PREFIX) and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if name.startswith(_VERSION_PREFIX) and _has_data(fs, status.getPath()):
             out.append(int(name[len(_VERSION_PREFIX):]))
     return sorted(out)
 

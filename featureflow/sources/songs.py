@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from featureflow.functions.hashing import split_of
 
 N_SONG_FIELDS = 13
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"  # $ would also match before a final line break
 
 
 def _numbers(line: Column) -> tuple[Column, Column]:

@@ -32,11 +32,15 @@ SONG_SCHEMA = T.StructType([
 
 
 def _source(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    """New files of ``landing``, all in one micro-batch unless ``files_per_batch`` limits it.
+
+    With a limit, files must land in the order of their rows' times: a later file that is read first
+    moves the watermark past the others.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
@@ -51,7 +55,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
 
 
 def corpus_ingest(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                  files_per_batch: int = 1) -> None:
+                  files_per_batch: int | None = None) -> None:
     """Cleaned, keyed lines table at ``<output>/lines``; re-delivered line_ids change nothing."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -66,7 +70,7 @@ def corpus_ingest(spark: SparkSession, landing: str, output: str, checkpoint: st
 
 
 def word_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                files_per_batch: int = 1) -> None:
+                files_per_batch: int | None = None) -> None:
     """Running word counts at ``<output>/counts``, one row per word.
 
     Repeated line_ids are dropped by streaming de-duplication state; the counts are a
@@ -87,7 +91,7 @@ def word_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
 
 
 def song_ingest(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                files_per_batch: int = 1) -> None:
+                files_per_batch: int | None = None) -> None:
     """Typed song table at ``<output>/table`` and quarantined lines at ``<output>/quarantine``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -97,11 +101,11 @@ def song_ingest(spark: SparkSession, landing: str, output: str, checkpoint: str,
 
 
 def hashed_scoring(spark: SparkSession, landing: str, linear_models: DataFrame, output: str,
-                   checkpoint: str, model: str = "ctr_hashed", files_per_batch: int = 1) -> None:
+                   checkpoint: str, model: str = "ctr_hashed", files_per_batch: int | None = None) -> None:
     """Click probability of every arriving valid line, written once per line_id.
 
     ``<output>/scores`` holds (line_id, shown_at, label, p); invalid lines go to
-    ``<output>/invalid`` with their arrival day, the source of the per-day side output.
+    ``<output>/invalid`` with their arrival day, and their number a day to ``<output>/invalid_per_day``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -114,15 +118,17 @@ def hashed_scoring(spark: SparkSession, landing: str, linear_models: DataFrame,
             .select("line_id", utc_date(F.col("received_at")).alias("day"))
         )
         K.insert_new(invalid, f"{output}/invalid", "line_id")
+        days = invalid.select("day").distinct()
+        counts = K.read_table(spark, f"{output}/invalid").join(days, "day", "left_semi").groupBy("day").agg(
+            F.count(F.lit(1)).cast("long").alias("n_invalid"))
+        K.replace_by_key(counts, f"{output}/invalid_per_day", "day", batch_id)
 
     _run(_source(spark, landing, AD_LOG_SCHEMA, files_per_batch), handle, checkpoint)
 
 
 def invalid_per_day(spark: SparkSession, output: str) -> DataFrame:
     """The side output of ``hashed_scoring``: invalid lines per arrival day."""
-    return K.read_table(spark, f"{output}/invalid").groupBy("day").agg(
-        F.count(F.lit(1)).cast("long").alias("n_invalid")
-    )
+    return K.read_table(spark, f"{output}/invalid_per_day")
 
 
 def utc_date(ts):
@@ -131,7 +137,7 @@ def utc_date(ts):
 
 
 def click_rate_hourly(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                      lateness_hours: int = 72, files_per_batch: int = 1) -> None:
+                      lateness_hours: int = 72, files_per_batch: int | None = None) -> None:
     """Hourly impressions, clicks and late arrivals by event time at ``<output>/hourly``.
 
     The watermark trails the latest shown_at by the allowed lateness plus the window length,
@@ -168,14 +174,17 @@ def click_rate_hourly(spark: SparkSession, landing: str, output: str, checkpoint
 
 
 def daily_log_loss(spark: SparkSession, landing: str, linear_models: DataFrame, output: str,
-                   checkpoint: str, model: str = "ctr_hashed", files_per_batch: int = 1) -> None:
-    """Daily lines, click rate and mean log loss of a supplied model, by UTC arrival day."""
+                   checkpoint: str, model: str = "ctr_hashed", files_per_batch: int | None = None) -> None:
+    """Daily lines, click rate and mean log loss of a supplied model, by UTC arrival day.
+
+    Files may land in any order, so no watermark applies: every line counts once whenever it comes, at
+    the price of one state entry a line_id.
+    """
     raw = _source(spark, landing, AD_LOG_SCHEMA, files_per_batch)
     valid = with_hashed_features_rowwise(parse_ad_lines(raw, "received_at", dedupe=False))
     scored = score_logistic_sparse(valid, linear_models, model)
     daily = (
-        scored.withWatermark("received_at", "24 hours")
-        .dropDuplicates(["line_id", "received_at"])
+        scored.dropDuplicates(["line_id"])
         .groupBy(utc_date(F.col("received_at")).alias("day"))
         .agg(
             F.count(F.lit(1)).alias("n_lines"),

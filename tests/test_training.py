@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from featureflow.operators.linalg import collect_moments, moment_sums
 from featureflow.operators.linear import gradient_descent
 from featureflow.operators.logistic import (
-    Candidate, fit_logistic, fit_logistic_model, mean_log_loss, training_table,
+    Candidate, fit_logistic, fit_wide_logistic, mean_log_loss, training_table,
 )
 
 
@@ -96,14 +96,13 @@ def test_wide_models_train_by_joins(spark):
     dense = np.vstack([dense, np.zeros((1, d))])
     df = spark.createDataFrame(rows, "label double, features struct<size:int,indices:array<int>,values:array<double>>")
     cands = [Candidate(10.0, 1e-3), Candidate(1.0, 0.1)]
-    wide = fit_logistic_model(training_table(df), d, cands, 4, max_broadcast_bytes=0)[4]
-    narrow = fit_logistic_model(training_table(df), d, cands, 4)[4]
-    assert wide.dense is None and narrow.dense is not None
+    wide = fit_wide_logistic(training_table(df), d, cands, 4)[4]
+    narrow = fit_logistic(training_table(df), d, cands, 4)[4]
     for c in range(2):
         got = {r.feature_index: r.weight for r in wide.weights_frame(spark, c).collect()}
         assert sorted(got) == list(range(-1, d))
-        want = narrow.dense[c]
+        want = narrow[c]
         assert np.allclose([got[i] for i in range(d)] + [got[-1]], want, rtol=1e-9, atol=1e-12)
     a = wide.mean_log_loss(training_table(df))["all"]
-    b = narrow.mean_log_loss(training_table(df))["all"]
+    b = mean_log_loss(training_table(df), narrow, d)["all"]
     assert a[0] == b[0] == n + 1 and np.allclose(a[1], b[1], rtol=1e-9)
