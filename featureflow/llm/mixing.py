@@ -113,5 +113,5 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
 def mixed_sources_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """The mixed stream over the documents table: where each document stands."""
-    return mix_sources(read_table(spark, table_dir, "documents")).select(
+    return mix_sources(read_table(spark, table_dir, "documents").select("doc_id", "source")).select(
         F.col("document.doc_id").alias("doc_id"), "source", "epoch", "slot", "place")
