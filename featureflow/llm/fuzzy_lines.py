@@ -1,9 +1,9 @@
-"""Remove near-duplicate lines: MinHash candidates, exact Jaccard, one line per component.
+"""Remove near-duplicate lines: MinHash bands, exact Jaccard, one line per component.
 
 A line's set is its character shingles. One hash of each shingle picks a slot and competes for its
-minimum there, which signs a line in one pass. Lines that agree on a band of slots become
-candidates, exact Jaccard similarity confirms them, and distributed union-find joins confirmed pairs
-into components. The first line of a component stays where it first stands.
+minimum there, which signs a line in one pass. Lines that agree on a band of slots stand in one
+bucket, where exact Jaccard similarity finds every link between them, and distributed union-find joins
+the links of all buckets into components. The first line of a component stays where it first stands.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureflow.llm.components import connected_components
-from featureflow.llm.shared import kept
+from featureflow.llm.shared import kept, whole_groups
 from featureflow.session import read_table
 
 SHINGLE = 8  # bytes; shorter ones are common to most lines of a language
@@ -26,12 +26,23 @@ SIMILAR = 0.8
 MIN_CHARS = 20  # shorter lines are left alone: headings, list marks, closing words
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK = 1 << 20
+_CELL = 1 << 21  # bytes of lines; fuller buckets are compared in pairs of parts of this size
 
 
-def _shingles(data: np.ndarray) -> np.ndarray:
-    value = np.zeros(len(data) - SHINGLE + 1, dtype=np.uint64)
+def _joined_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all ``lines`` as 64-bit numbers, and the line of each."""
+    data = np.frombuffer(b"".join(lines), dtype=np.uint8)
+    lengths = np.array([len(x) for x in lines])
+    n = len(data) - SHINGLE + 1
+    value = np.zeros(n, dtype=np.uint64)
     for k in range(SHINGLE):
-        value = value << np.uint64(8) | data[k:len(data) - SHINGLE + 1 + k]
+        value = value << np.uint64(8) | data[k:n + k]
+    owner = np.repeat(np.arange(len(lines)), lengths)[:n]
+    inside = np.arange(n) + SHINGLE <= np.cumsum(lengths)[owner]
+    return value[inside], owner[inside]
+
+
+def _hashed(value: np.ndarray) -> np.ndarray:
     value = (value ^ value >> np.uint64(17)) * _ODD
     return (value ^ value >> np.uint64(31)) * _ODD
 
@@ -43,12 +54,8 @@ def bands(lines: list[bytes], n_bands: int = BANDS, rows: int = ROWS) -> np.ndar
     same set still agree on every band.
     """
     slots = n_bands * rows
-    data = np.frombuffer(b"".join(lines), dtype=np.uint8)
-    lengths = np.array([len(x) for x in lines])
-    owner = np.repeat(np.arange(len(lines)), lengths)[: len(data) - SHINGLE + 1]
-    ends = np.cumsum(lengths)
-    inside = np.arange(len(owner)) + SHINGLE <= ends[owner]
-    hashes, owner = _shingles(data)[inside] >> np.uint64(8), owner[inside]
+    value, owner = _joined_shingles(lines)
+    hashes = _hashed(value) >> np.uint64(8)
     signature = np.full(len(lines) * slots, np.iinfo(np.uint64).max, dtype=np.uint64)
     np.minimum.at(signature, owner * slots + (hashes % np.uint64(slots)).astype(np.int64), hashes // np.uint64(slots))
     signature = signature.reshape(len(lines), slots)
@@ -69,6 +76,38 @@ def jaccard(a: bytes, b: bytes) -> float:
     return len(one & other) / max(1, len(one | other))
 
 
+def similar_groups(lines: list[bytes]) -> np.ndarray:
+    """Label ``lines`` by connected component of all pairs at least ``SIMILAR`` alike.
+
+    A link between two components has an end outside the largest one, so lines of that one need no
+    comparing of their own: a bucket of near copies costs little more than a pass over it.
+    """
+    n = len(lines)
+    if n == 2:
+        return np.array([0, 0 if jaccard(*lines) >= SIMILAR else 1])
+    value, owner = _joined_shingles(lines)
+    order = np.lexsort((owner, value))
+    value, owner = value[order], owner[order]
+    new = np.concatenate(([True], (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])))
+    value, owner = value[new], owner[new]
+    sizes = np.bincount(owner, minlength=n)
+    by_line, ends = np.argsort(owner, kind="stable"), np.cumsum(sizes)
+    label, waiting = np.arange(n), np.ones(n, dtype=bool)
+    while True:
+        rest = np.flatnonzero(waiting & (label != np.bincount(label).argmax()))
+        if not len(rest):
+            return label
+        i = rest[0]
+        waiting[i] = False
+        own = value[by_line[ends[i] - sizes[i]:ends[i]]]
+        low = np.searchsorted(value, own, "left")
+        many = np.searchsorted(value, own, "right") - low
+        met = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+        common = np.bincount(owner[met], minlength=n)
+        near = np.unique(label[common >= SIMILAR * (sizes[i] + sizes - common)])
+        label[np.isin(label, near)] = near[0]
+
+
 def _plain(line: Column) -> Column:
     return F.lower(F.trim(line))
 
@@ -94,27 +133,40 @@ def line_components(lines: DataFrame) -> DataFrame:
                     held += len(texts[end])
                     end += 1
                 found = bands(texts[at:end])
+                sizes = np.array([len(t) for t in texts[at:end]])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.ravel()), pa.array(np.repeat(keys[at:end], found.shape[1]))], names=["band", "key"])
+                    [pa.array(found.ravel()), *(pa.array(np.repeat(c, found.shape[1])) for c in (keys[at:end], sizes))],
+                    names=["band", "key", "size"])
                 at = end
 
-    signed = distinct.mapInArrow(sign, "band long, key long").distinct()
-    # Each line of a band meets its smallest key and its neighbour in key order: no band, however
-    # full, gives more than two pairs a line.
-    by_key = Window.partitionBy("band").orderBy("key")
-    met = signed.select("key", F.first("key").over(by_key).alias("low"), F.lag("key").over(by_key).alias("near"))
-    pairs = kept(met.select(F.explode(F.array("low", "near")).alias("a"), F.col("key").alias("b")).where("a <> b").distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("_key")).distinct()
+    signed = kept(distinct.mapInArrow(sign, "band long, key long, size long").distinct())
+    # Alike lines agree on many bands. Of the buckets that hold the same lines, one is looked at.
+    buckets = signed.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.bit_xor("key").alias("x"), F.bit_xor(F.xxhash64("key")).alias("y"))
+    buckets = buckets.where("n > 1").groupBy("n", "size", "x", "y").agg(F.min("band").alias("band"))
+    parts = F.ceil(F.col("size") / _CELL)
+    # A full bucket is cut into parts; each pair of parts is one cell, so every pair of lines meets.
+    placed = signed.select("band", "key").join(buckets.select("band", parts.alias("parts")), "band").select(
+        "band", "key", "parts", F.pmod(F.xxhash64("key"), "parts").alias("part"), F.explode(F.expr("sequence(0L, parts - 1)")).alias("other"))
+    members = kept(placed.select("band", (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).alias("cell"), "key"))
+    wanted = members.select(F.col("key").alias("_key")).distinct()
     texts = distinct.join(wanted, F.col("key") == F.col("_key"), "left_semi").groupBy("key").agg(F.first("plain").alias("plain"))
-    one = texts.select(F.col("key").alias("a"), F.col("plain").alias("_one"))
-    other = texts.select(F.col("key").alias("b"), F.col("plain").alias("_other"))
-
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = [jaccard(x.as_py(), y.as_py()) >= SIMILAR for x, y in zip(batch.column(2), batch.column(3))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    links = pairs.join(one, "a").join(other, "b").select("a", "b", "_one", "_other").mapInArrow(verify, "a long, b long")
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["band", "cell"], 5000):
+            band, cell, key = (table[c].to_numpy() for c in ("band", "cell", "key"))
+            starts = np.flatnonzero(np.concatenate(([True], (band[1:] != band[:-1]) | (cell[1:] != cell[:-1]))))
+            root = np.arange(len(key))
+            for a, b in zip(starts, [*starts[1:], len(key)]):
+                if b - a > 1:
+                    root[a:b] = a + similar_groups(table["plain"].slice(a, b - a).to_pylist())
+            other = np.flatnonzero(root != np.arange(len(key)))
+            yield pa.RecordBatch.from_arrays([pa.array(key[other]), pa.array(key[root[other]])], names=["a", "b"])
+
+    links = (
+        members.join(texts, "key").select("band", "cell", "key", "plain").repartition("band", "cell")
+        .sortWithinPartitions("band", "cell").mapInArrow(link, "a long, b long")
+    )
     return connected_components(links, "a", "b").withColumnRenamed("node", "key")
 
 

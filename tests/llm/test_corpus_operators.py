@@ -138,6 +138,45 @@ def test_similar_lines_go(spark, docs, empty):
     assert fuzzy_lines.drop_similar_lines(docs).count() == docs.count() and fuzzy_lines.drop_similar_lines(empty).count() == 0
 
 
+def _families(seed: int) -> list[bytes]:
+    """Lines with random edits of a few base lines: some pairs are similar, others just miss it."""
+    rng = np.random.default_rng(seed)
+    out = []
+    for base in range(3):
+        text = prose(100 + base, 25)
+        for _ in range(25):
+            letters = list(text)
+            for at in rng.integers(0, len(letters), rng.integers(0, 5)):
+                letters[at] = "#"
+            out.append("".join(letters).encode())
+    return sorted(set(out))
+
+
+def _brute_force_groups(lines: list[bytes]) -> list[int]:
+    label = list(range(len(lines)))
+    for i in range(len(lines)):
+        for j in range(i):
+            if label[i] != label[j] and fuzzy_lines.jaccard(lines[i], lines[j]) >= fuzzy_lines.SIMILAR:
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    return label
+
+
+def test_bucket_links_match_brute_force():
+    for seed in range(5):
+        lines = _families(seed)
+        assert fuzzy_lines.similar_groups(lines).tolist() == _brute_force_groups(lines)
+
+
+@pytest.mark.parametrize("cell", [1 << 21, 500])
+def test_buckets_cut_into_parts_lose_no_link(spark, monkeypatch, cell):
+    monkeypatch.setattr(fuzzy_lines, "_CELL", cell)
+    lines = _families(9)
+    rows = spark.createDataFrame([(i, x.decode()) for i, x in enumerate(lines)] * 2, "key long, plain string")
+    found = dict(fuzzy_lines.line_components(rows).collect())
+    assert [found.get(i, i) for i in range(len(lines))] == _brute_force_groups(lines)
+
+
 def test_repeated_sentences_go_but_the_first(spark, docs, empty):
     s = "The same old sentence stands in many places here."
     rows = [(1, f"One opening sentence that nobody else has written. {s}"), (2, f"{s} Short one."), (3, None)]
