@@ -30,6 +30,15 @@ def clean_text(text: Column) -> Column:
     return F.btrim(F.lower(no_punct), F.lit(WHITESPACE_CHARS))
 
 
+# Characters the stricter cleaner deletes: all but letters, their marks, numbers and white space.
+OTHER_CHARACTERS = r"[^\p{L}\p{M}\p{N}" + WHITESPACE_CLASS[1:]
+
+
+def letters_and_numbers(text: Column) -> Column:
+    """Keep letters, numbers and white space of any script, lower-case, strip outer white space."""
+    return F.btrim(F.lower(F.regexp_replace(text, OTHER_CHARACTERS, "")), F.lit(WHITESPACE_CHARS))
+
+
 def words(clean: Column) -> Column:
     """Split a cleaned line at runs of Unicode white space; no empty words.
 

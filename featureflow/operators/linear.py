@@ -50,6 +50,26 @@ def gradient_descent(train: Moments, iterations: int, step: float = 1.0, reg: fl
     return run
 
 
+def minibatch_descent(batches: dict[int, Moments], k: int, iterations: int, step: float = 1.0,
+                      reg: float = 0.0) -> np.ndarray:
+    """The same update with an intercept, where step t sees only the rows summed in ``batches[t]``.
+
+    ``k`` counts the weights, the intercept included. A step without rows changes nothing.
+    """
+    w = np.zeros(k)
+    w[-1] = 1.0
+    for t in range(1, iterations + 1):
+        if t in batches:
+            e, m = step / np.sqrt(t), batches[t]
+            w = (1.0 - e * reg) * w - e * (m.xtx @ w - m.xty) / m.n
+    return w
+
+
+def exact_ridge(train: Moments, reg: float) -> np.ndarray:
+    """The weights that minimise mean((w.x - y)^2) + reg * |w|^2."""
+    return np.linalg.lstsq(train.xtx / train.n + reg * np.eye(train.k), train.xty / train.n, rcond=None)[0]
+
+
 def finite_or_none(x: float, limit: float | None = None):
     """None for NaN, infinities and (optionally) values above ``limit``."""
     if x is None or not np.isfinite(x):

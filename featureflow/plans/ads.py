@@ -14,7 +14,7 @@ from featureflow.operators.ordering import global_index, top_k
 from featureflow.plans.sql_fragments import AD_VALID_CTE, md5_bucket_sql
 from featureflow.session import read_table
 from featureflow.sources.adlog import (
-    N_INT_FIELDS, INTEGER_PATTERN, feature_pairs, parse_ad_lines as parse_lines, with_split,
+    N_INT_FIELDS, INTEGER_PATTERN, feature_pairs, parse_ad_lines as parse_lines, week_of, with_split,
 )
 from featureflow.sources.models import attach_model
 
@@ -601,3 +601,42 @@ def approx_int_field_quantiles(spark: SparkSession, table_dir: str, accuracy: in
         F.col("_q")[1].cast("long").alias("q50"),
         F.col("_q")[2].cast("long").alias("q75"),
     )
+
+
+def ctr_field_drift(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How far each field's values moved in a week from all earlier weeks, and how many are new.
+
+    The distance is half the summed difference of shares. Both sides sum to one, so it equals the summed
+    excess of the week's shares, which needs only the values that occur in the week.
+    """
+    pairs = feature_pairs(parse_lines(_log(spark, table_dir), "shown_at").withColumn("week_start", week_of(F.col("shown_at"))), "week_start")
+    counts = pairs.groupBy("week_start", "field", "value").agg(F.count(F.lit(1)).alias("n"))
+    earlier = lambda *key: Window.partitionBy(*key).orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    known = counts.withColumn("_known", F.coalesce(F.sum("n").over(earlier("field", "value")), F.lit(0)))
+    sizes = counts.groupBy("week_start", "field").agg(F.sum("n").alias("n_lines")).withColumn(
+        "_earlier", F.sum("n_lines").over(earlier("field")))
+    excess = F.greatest(F.col("n") / F.col("n_lines") - F.col("_known") / F.col("_earlier"), F.lit(0.0))
+    return (
+        known.join(sizes.where(F.col("_earlier") > 0), ["week_start", "field"])
+        .groupBy("week_start", "field", "n_lines")
+        .agg((F.sum(F.when(F.col("_known") == 0, F.col("n")).otherwise(0)) / F.col("n_lines")).alias("new_share"),
+             F.sum(excess).alias("distance"))
+        .select("week_start", "field", "n_lines", "new_share", "distance")
+    )
+
+
+CTR_FIELD_DRIFT_SQL = f"""
+WITH {AD_VALID_CTE},
+p AS (SELECT CAST(date_trunc('week', a.shown_at) AS DATE) AS week, field, value FROM pairs JOIN ad a USING (line_id)),
+weeks AS (SELECT DISTINCT week, field FROM p),
+v AS (
+  SELECT w.week, w.field, p.value, count(*) FILTER (WHERE p.week = w.week) AS now,
+         count(*) FILTER (WHERE p.week < w.week) AS before
+  FROM weeks w JOIN p ON p.field = w.field AND p.week <= w.week GROUP BY ALL
+),
+t AS (SELECT *, sum(now) OVER g AS n_now, sum(before) OVER g AS n_before FROM v WINDOW g AS (PARTITION BY week, field))
+SELECT week AS week_start, CAST(field AS INTEGER) AS field, CAST(any_value(n_now) AS BIGINT) AS n_lines,
+       sum(CASE WHEN before = 0 THEN now ELSE 0 END) / any_value(n_now) AS new_share,
+       sum(abs(now / n_now - before / n_before)) / 2 AS distance
+FROM t WHERE n_before > 0 GROUP BY week, field
+"""

@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureflow.functions import vectors as V
+from featureflow.functions.hashing import split_of, split_unit
 from featureflow.operators.evaluation import rmse_of, score_linear
 from featureflow.operators.linalg import (
     center, collect_moments, element_sums, moment_sums, unit_eigvectors,
 )
-from featureflow.operators.linear import finite_or_none, gradient_descent
+from featureflow.operators.linear import exact_ridge, finite_or_none, gradient_descent, minibatch_descent
 from featureflow.operators.ordering import top_k
 from featureflow.plans.sql_fragments import AD_VALID_CTE, SONG_VALID_CTE
 from featureflow.session import job_folder, read_table
 from featureflow.sources.adlog import parse_ad_lines, with_split
 from featureflow.sources.models import attach_model
-from featureflow.sources.songs import labelled_songs, parse_song_lines as parse_lines, shift_labels
+from featureflow.sources.songs import N_SONG_FIELDS, labelled_songs, parse_song_lines as parse_lines, shift_labels
 
 SPLITS = ("train", "validation", "test")
 
@@ -411,6 +412,67 @@ def ridge_sgd(spark: SparkSession, table_dir: str, iterations: int = 500, step:
     return _weights_frame(spark, run.weights[iterations], intercept=True)
 
 
+def ridge_sgd_minibatch(spark: SparkSession, table_dir: str, iterations: int = 500, step: float = 1.0,
+                        reg: float = 0.1, fraction: float = 0.1) -> DataFrame:
+    """Ridge song regression where each step sees a share ``fraction`` of the training records.
+
+    A hash of step and record draws the batches, so they don't depend on partitioning. One pass
+    over the records sums up the batches of all steps.
+    """
+    train = songs(spark, table_dir).where(F.col("split") == "train")
+    drawn = train.select("record_id", "label", "features", F.explode(F.sequence(F.lit(1), F.lit(iterations))).alias("step")).where(
+        split_unit(F.concat_ws(":", "step", "record_id")) < fraction)
+    batches = collect_moments(moment_sums(drawn, "features", "step", "label", intercept=True), "step")
+    w = minibatch_descent({int(t): m for t, m in batches.items()}, N_SONG_FIELDS, iterations, step, reg)
+    return _weights_frame(spark, w, intercept=True)
+
+
+def song_year_predictions(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
+    """Predicted release year of every record, from a ridge model that is trained, saved and read back.
+
+    The model, with the minimum year that labels are counted from, is one row of ``<output>/model``.
+    """
+    path = f"{output or job_folder(spark, 'song_year_predictions')}/model"
+    train = song_moments(spark, table_dir).get("train")
+    w = [float(x) for x in gradient_descent(train, 500, step=1.0, reg=0.1).weights[500]] if train else None
+    parsed = _parsed(spark, table_dir)
+    parsed.agg(F.min("label").alias("min_year")).select(
+        F.lit("song_year").alias("model_name"), F.lit(w[:-1] if w else None).cast("array<double>").alias("weights"),
+        F.lit(w[-1] if w else None).cast("double").alias("intercept"), "min_year",
+    ).write.parquet(path)
+    model = spark.read.parquet(path).withColumn("intercept", F.col("intercept") + F.col("min_year"))
+    return score_linear(parsed, model, "song_year").select(
+        "record_id", split_of(F.col("record_id")).alias("split"), F.col("label").alias("year"),
+        F.col("prediction").alias("predicted_year"))
+
+
+def song_year_artist_split(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Song-year regression measured on unseen records and on unseen artists.
+
+    Records whose artist is unknown are split by record under both.
+    """
+    credits = read_table(spark, table_dir, "song_credits").select("record_id", "artist_id").distinct()
+    rows = songs(spark, table_dir).drop("split").join(credits, "record_id", "left")
+    keys = F.explode(F.array(
+        F.struct(F.lit("record").alias("by"), F.col("record_id").alias("key")),
+        F.struct(F.lit("artist").alias("by"), F.coalesce("artist_id", "record_id").alias("key"))))
+    placed = rows.withColumn("_k", keys).withColumn("part", F.concat_ws(":", "_k.by", split_of(F.col("_k.key"))))
+    m = collect_moments(moment_sums(placed, "features", "part", "label", interactions=True, intercept=True), "part")
+    artists = dict(placed.where("artist_id is not null").select("part", "artist_id").distinct().groupBy("part").count().collect())
+    out = []
+    for by in ("record", "artist"):
+        train = m.get(f"{by}:train")
+        w = exact_ridge(train, 1e-10) if train else None
+        for split in SPLITS:
+            s = m.get(f"{by}:{split}")
+            if s:
+                mean = np.append(np.zeros(s.k - 1), train.sy / train.n) if train else None
+                out.append((by, split, int(s.n), artists.get(f"{by}:{split}", 0),
+                            *(s.rmse(x) if train else None for x in (mean, w))))
+    return spark.createDataFrame(
+        out, "split_by string, split string, n_records bigint, n_artists bigint, baseline_rmse double, rmse double")
+
+
 GRID_PENALTIES = (0.1, 1e-10, 1e-5, 1.0)  # the incumbent first, then the candidates
 
 
@@ -503,7 +565,7 @@ def song_ridge_closed_form(spark: SparkSession, table_dir: str, output: str | No
     if "train" not in m:
         return spark.createDataFrame([], schema)
     train, reg = m["train"], 1e-10
-    exact = np.linalg.lstsq(train.xtx / train.n + reg * np.eye(train.k), train.xty / train.n, rcond=None)[0]
+    exact = exact_ridge(train, reg)
     steps = gradient_descent(train, 500, step=SONG_STEP, reg=reg).weights[500]
     weights = [(-1 if i == train.k - 1 else i, float(v)) for i, v in enumerate(exact)]
     spark.createDataFrame(weights, "feature int, weight double").write.parquet(

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featureflow.functions.text import clean_text, is_blank, space_tokens
+from featureflow.functions.text import (
+    OTHER_CHARACTERS, clean_text, is_blank, letters_and_numbers, space_tokens,
+)
 from featureflow.operators import words as W
-from featureflow.operators.ordering import global_index
+from featureflow.operators.ordering import global_index, top_k_per_group
 from featureflow.plans.sql_fragments import (
     DISTINCT_LINES, WORDS_CTE, WS_CHARS_SQL, clean_sql, words_sql,
 )
-from featureflow.session import read_table
-from featureflow.sources.corpus import cleaned_lines, distinct_lines, line_words
+from featureflow.session import checkpoint_root, job_folder, read_table
+from featureflow.sources.corpus import cleaned_lines, distinct_lines, line_words, word_occurrences
 
 
 def _corpus(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -287,5 +289,78 @@ def approx_unique_words(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Heavy hitters: candidates from a sample of lines, counted exactly."""
+    """Heavy hitters of the corpus: its most frequent words with their counts."""
     return W.approximate_top_words(_corpus(spark, table_dir))
+
+
+def normalize_text_alnum(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Lines cleaned down to letters, numbers and white space, in lower case."""
+    return distinct_lines(_corpus(spark, table_dir), "text").select(
+        "line_id", letters_and_numbers(F.col("text")).alias("clean_text")
+    )
+
+
+NORMALIZE_TEXT_ALNUM_SQL = f"""
+SELECT line_id, trim(lower(regexp_replace(text, '{OTHER_CHARACTERS}', '', 'g')), {WS_CHARS_SQL}) AS clean_text
+FROM {DISTINCT_LINES}
+"""
+
+
+def corpus_word_index(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
+    """A concordance: for each word and file, its occurrences there and the lines that hold it.
+
+    Written to ``<output>/word_index`` in word order, so that a lookup by word reads the few files
+    whose range holds it. A frequent word may span several of them.
+    """
+    path = f"{output or job_folder(spark, 'corpus_word_index')}/word_index"
+    per_line = (
+        word_occurrences(_corpus(spark, table_dir), "line_id", "file_name", "line_no")
+        .groupBy("word", "file_name", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    )
+    index = per_line.groupBy("word", "file_name").agg(
+        F.sum("n").cast("long").alias("count"), F.sort_array(F.collect_list("line_no")).alias("line_nos")
+    )
+    index.repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+CORPUS_WORD_INDEX_SQL = f"""
+WITH lines AS (SELECT file_name, line_no, {clean_sql('text')} AS clean_text FROM {DISTINCT_LINES}),
+occ AS (SELECT file_name, line_no, unnest({words_sql('clean_text')}) AS word FROM lines)
+SELECT word, file_name, CAST(count(*) AS BIGINT) AS count, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM occ GROUP BY word, file_name
+"""
+
+
+def corpus_distinctive_words(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
+    """The words that set each work apart from the other works in its language.
+
+    A word scores its occurrences in the work times ln(works of the language / those with the word).
+    """
+    checkpoint_root(spark)
+    works = read_table(spark, table_dir, "works").select("work_id", "title", "lang")
+    counts = W.word_counts(_corpus(spark, table_dir), "work_id").join(works, "work_id").checkpoint()
+    sizes = counts.select("lang", "work_id").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("_works"))
+    holding = counts.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("_holding"))
+    scored = (
+        counts.join(holding, ["lang", "word"]).join(sizes, "lang")
+        .where(F.col("_holding") < F.col("_works"))
+        .withColumn("score", F.col("count") * F.ln(F.col("_works") / F.col("_holding")))
+    )
+    # Equal scores may differ in their last bits, so ties are told by the rounded score.
+    top = top_k_per_group(scored, ["work_id"], k, [F.round("score", 9).desc(), F.col("word").asc()], "word")
+    return top.select("work_id", "title", F.col("rank").cast("int"), "word", F.col("count").cast("long"), "score")
+
+
+CORPUS_DISTINCTIVE_WORDS_SQL = f"""
+WITH {WORDS_CTE},
+c AS (SELECT work_id, title, lang, word, count(*) AS n FROM occ JOIN works USING (work_id) GROUP BY ALL),
+s AS (SELECT lang, count(DISTINCT work_id) AS works FROM c GROUP BY lang),
+h AS (SELECT lang, word, count(*) AS holding FROM c GROUP BY lang, word),
+r AS (
+  SELECT work_id, title, word, n, n * ln(works / holding) AS score,
+         row_number() OVER (PARTITION BY work_id ORDER BY round(n * ln(works / holding), 9) DESC, word) AS rank
+  FROM c JOIN s USING (lang) JOIN h USING (lang, word) WHERE holding < works
+)
+SELECT work_id, title, CAST(rank AS INTEGER) AS rank, word, CAST(n AS BIGINT) AS count, score FROM r WHERE rank <= 10
+"""

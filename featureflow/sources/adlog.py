@@ -70,6 +70,12 @@ def with_split(df: DataFrame, key: str = "line_id") -> DataFrame:
     return df.withColumn("split", split_of(F.col(key)))
 
 
+def week_of(instant: Column) -> Column:
+    """The Monday (UTC) of the week of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-05").cast("date"), (F.floor((days - 4) / 7) * 7).cast("int"))
+
+
 def feature_pairs(parsed: DataFrame, *columns: str) -> DataFrame:
     """One row per (line, field, value)."""
     return parsed.select("line_id", *columns, F.inline("features"))
