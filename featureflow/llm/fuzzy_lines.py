@@ -25,21 +25,19 @@ ROWS = 5
 SIMILAR = 0.8
 MIN_CHARS = 20  # shorter lines are left alone: headings, list marks, closing words
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18  # bytes signed at a time, so that the arrays stay in the processor's cache
 _CELL = 1 << 21  # bytes of lines; fuller buckets are compared in pairs of parts of this size
 
 
 def _joined_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of all ``lines`` as 64-bit numbers, and the line of each."""
-    data = np.frombuffer(b"".join(lines), dtype=np.uint8)
+    """The shingles of all ``lines``, of ``SHINGLE`` bytes at least, as 64-bit numbers, and the line of each."""
+    joined = b"".join(lines)
     lengths = np.array([len(x) for x in lines])
-    n = len(data) - SHINGLE + 1
-    value = np.zeros(n, dtype=np.uint64)
-    for k in range(SHINGLE):
-        value = value << np.uint64(8) | data[k:n + k]
-    owner = np.repeat(np.arange(len(lines)), lengths)[:n]
-    inside = np.arange(n) + SHINGLE <= np.cumsum(lengths)[owner]
-    return value[inside], owner[inside]
+    inside = np.ones(len(joined), dtype=bool)
+    for k in range(1, SHINGLE):  # these would run into the next line
+        inside[np.cumsum(lengths) - k] = False
+    value = np.ndarray(len(joined) - SHINGLE + 1, dtype="<u8", buffer=joined, strides=(1,))
+    return value[inside[:len(value)]], np.repeat(np.arange(len(lines)), lengths - SHINGLE + 1)
 
 
 def _hashed(value: np.ndarray) -> np.ndarray:
@@ -57,7 +55,9 @@ def bands(lines: list[bytes], n_bands: int = BANDS, rows: int = ROWS) -> np.ndar
     value, owner = _joined_shingles(lines)
     hashes = _hashed(value) >> np.uint64(8)
     signature = np.full(len(lines) * slots, np.iinfo(np.uint64).max, dtype=np.uint64)
-    np.minimum.at(signature, owner * slots + (hashes % np.uint64(slots)).astype(np.int64), hashes // np.uint64(slots))
+    value = hashes // np.uint64(slots)
+    slot = (hashes - value * np.uint64(slots)).view(np.int64)
+    np.minimum.at(signature, owner * slots + slot, value)
     signature = signature.reshape(len(lines), slots)
     filled = signature != np.iinfo(np.uint64).max
     at = np.where(filled, np.arange(slots), 2 * slots)
