@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,9 +178,8 @@ def drop_similar_lines(docs: DataFrame) -> DataFrame:
     rank by doc_id (null first), text and line number; rows with the same doc_id and text are one document and
     keep the same lines. Null and empty texts stay as they are.
     """
-    keyed = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("_doc"),
-                        "text", F.struct("*").alias("document"))
-    lines = _lines(keyed)
+    doc = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("_doc")
+    lines = _lines(docs.select(doc, "text"))
     roots = line_components(lines).select(F.col("key").alias("_key"), "component")
     places = lines.where("key is not null").select("_doc", "number", "key")
     rooted = places.join(roots, F.col("key") == F.col("_key"), "left").select("_doc", "number", F.coalesce("component", "key").alias("root"))
@@ -187,12 +187,15 @@ def drop_similar_lines(docs: DataFrame) -> DataFrame:
     first = rooted.groupBy("root").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     gone = rooted.join(first, "root").where(~place.eqNullSafe(F.col("first"))).groupBy("_doc").agg(F.collect_set("number").alias("gone"))
     gone = gone.select(F.col("_doc.doc_id").alias("_id"), F.col("_doc.text_hash").alias("_hash"), "gone")
-    joined = keyed.join(gone, F.col("_doc.doc_id").eqNullSafe(F.col("_id")) & (F.col("_doc.text_hash") == F.col("_hash")), "left")
+    # The text moves inside its document only, not a second time beside it.
+    joined = docs.select(doc, F.struct("*").alias("document")).join(gone, F.col("_doc.doc_id").eqNullSafe(F.col("_id")) & (F.col("_doc.text_hash") == F.col("_hash")), "left")
+
+    text_at = docs.columns.index("text")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, total = [], []
-            for text, gone in zip(batch.column(1), batch.column(2)):
+            for text, gone in zip(pc.struct_field(batch.column(0), [text_at]), batch.column(1)):
                 text, out = text.as_py(), set(gone.as_py() or ())
                 parts = (text or "").split("\n")
                 left.append("\n".join(x for i, x in enumerate(parts) if i not in out) if out else text)
@@ -201,7 +204,7 @@ def drop_similar_lines(docs: DataFrame) -> DataFrame:
                                              if total else [batch.column(0), pa.array(left, pa.string()), pa.array([], pa.int64()), pa.array([], pa.int64())],
                                              names=["document", "kept_text", "n_lines", "n_removed"])
 
-    rows = joined.select("document", "text", "gone")
+    rows = joined.select("document", "gone")
     kind = rows.schema["document"].dataType.simpleString()
     return rows.mapInArrow(cut, f"document {kind}, kept_text string, n_lines long, n_removed long")
 
