@@ -121,8 +121,12 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def line_components(lines: DataFrame) -> DataFrame:
-    """(key, component) of the lines (key, plain) that are similar to lines of another key."""
-    distinct = lines.where("key is not null").select("key", F.col("plain").cast("binary").alias("plain"))
+    """(key, component) of the lines (key, plain) that are similar to lines of another key.
+
+    Texts are dealt by key once and band keys by band once; every later read reuses those two exchanges,
+    so nothing as large as the band keys is written a second time.
+    """
+    distinct = lines.where("key is not null").groupBy("key").agg(F.first(F.col("plain").cast("binary")).alias("plain"))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,18 +144,17 @@ def line_components(lines: DataFrame) -> DataFrame:
                     names=["band", "key", "size"])
                 at = end
 
-    signed = kept(distinct.mapInArrow(sign, "band long, key long, size long").distinct())
+    # Both readers of ``signed`` use its three columns and need no filter of their own, else each would get its own exchange.
+    signed = distinct.mapInArrow(sign, "band long, key long, size long").where("band is not null and key is not null").repartition("band")
     # Alike lines agree on many bands. Of the buckets that hold the same lines, one is looked at.
     buckets = signed.groupBy("band").agg(
         F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.bit_xor("key").alias("x"), F.bit_xor(F.xxhash64("key")).alias("y"))
     buckets = buckets.where("n > 1").groupBy("n", "size", "x", "y").agg(F.min("band").alias("band"))
     parts = F.ceil(F.col("size") / _CELL)
     # A full bucket is cut into parts; each pair of parts is one cell, so every pair of lines meets.
-    placed = signed.select("band", "key").join(buckets.select("band", parts.alias("parts")), "band").select(
-        "band", "key", "parts", F.pmod(F.xxhash64("key"), "parts").alias("part"), F.explode(F.expr("sequence(0L, parts - 1)")).alias("other"))
-    members = kept(placed.select("band", (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).alias("cell"), "key"))
-    wanted = members.select(F.col("key").alias("_key")).distinct()
-    texts = distinct.join(wanted, F.col("key") == F.col("_key"), "left_semi").groupBy("key").agg(F.first("plain").alias("plain"))
+    placed = signed.join(buckets.select("band", parts.alias("parts")), "band").select(
+        "band", "key", "parts", F.pmod(F.xxhash64("key", "size"), "parts").alias("part"), F.explode(F.expr("sequence(0L, parts - 1)")).alias("other"))
+    members = placed.select("band", (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).alias("cell"), "key")
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["band", "cell"], 5000):
@@ -165,7 +168,7 @@ def line_components(lines: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(key[other]), pa.array(key[root[other]])], names=["a", "b"])
 
     links = (
-        members.join(texts, "key").select("band", "cell", "key", "plain").repartition("band", "cell")
+        members.join(distinct, "key").select("band", "cell", "key", "plain").repartition("band", "cell")
         .sortWithinPartitions("band", "cell").mapInArrow(link, "a long, b long")
     )
     return connected_components(links, "a", "b").withColumnRenamed("node", "key")
