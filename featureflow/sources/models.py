@@ -13,18 +13,14 @@ def model_row(linear_models: DataFrame, name: str) -> DataFrame:
 
 def attach_model(df: DataFrame, linear_models: DataFrame, name: str,
                  prefix: str = "m_") -> DataFrame:
-    """Attach the model's ``weights`` and ``intercept`` to every row.
+    """Add the model's ``weights`` and ``intercept`` as columns; null if there is no such model.
 
-    The model side is one row, so it is broadcast; joining on a constant key keeps the
-    join a hash join whose build row is read in place rather than copied per row.
+    Both are scalar subqueries: Spark reads them once and every task uses that one value in place,
+    so an expression over the weights doesn't copy them into its rows.
     """
-    model = model_row(linear_models, name).select(
-        F.lit(1).alias("_model_key"),
-        F.col("weights").alias(f"{prefix}weights"),
-        F.col("intercept").alias(f"{prefix}intercept"),
-    )
-    return (
-        df.withColumn("_model_key", F.lit(1))
-        .join(F.broadcast(model), "_model_key")
-        .drop("_model_key")
+    model = model_row(linear_models, name)
+    return df.select(
+        "*",
+        model.select("weights").scalar().alias(f"{prefix}weights"),
+        model.select("intercept").scalar().alias(f"{prefix}intercept"),
     )
