@@ -6,7 +6,9 @@ visits perturbed cells in the order of their estimated success (the sum of the s
 to the walls crossed). Whatever the tables bring up is measured exactly.
 
 Queries are served in blocks of fixed size, each against all rows: rows stay where they are, and a
-task returns only the best few of its rows for each query.
+task returns only the best few of its rows for each query. A few queries of each block are measured
+against all rows, which shows how wide the cells must be. The tables' answer counts only if it lies within the
+distance that the cells are made for: then the true neighbours do so too, however dense other groups are.
 """
 
 from __future__ import annotations
@@ -26,8 +28,9 @@ from featureflow.session import read_table
 TABLES = 10
 PROJECTIONS = 12
 PROBES = 200
-WIDTH = 2.4  # cell width over the distance at which a query's k-th neighbour is expected
-SAMPLE = 1000  # vectors whose distances that is estimated from, at most
+WIDTH = 2.4  # cell width over the distance within which neighbours are to be found
+MEASURED = 64  # queries of a block whose k-th neighbour's distance is measured to learn that distance, at most
+SERVED = 0.95  # share of them that it covers
 BLOCK = 2048  # queries served at a time
 _ROWS = 8192
 
@@ -134,27 +137,30 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, tabl
 
     Both tables hold vec_id and embedding; a query never finds rows with its own id. Vectors that are null, zero
     or not finite take no part, nor do those of another length than the query's. Ties go to the
-    smaller vec_id. A query whose cells hold fewer than ``k`` rows is measured against all rows.
+    smaller vec_id. A query whose cells hold fewer than ``k`` rows within the cells' reach is measured against all rows.
     """
     spark = vectors.sparkSession
     rows = usable(vectors)
     schema = "query_id long, rank int, vec_id long, score double"
-    sample = [np.array(r.embedding) for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()]
-    lengths = [len(v) for v in sample]
-    typical = np.array([v for v in sample if len(v) == max(lengths, key=lengths.count)])
-    squares = (typical**2).sum(axis=1) if len(typical) else np.zeros(0)
-    apart = (squares[:, None] + squares - 2 * typical @ typical.T)[np.triu_indices(len(typical), 1)] if len(typical) > 1 else np.ones(1)
-    width = WIDTH * float(np.sqrt(max(0.0, np.quantile(apart, min(1.0, k / max(1, rows.count())))))) or 1.0
     wanted = iter((r.vec_id, np.array(r.embedding)) for r in
                   usable(queries).dropDuplicates(["vec_id"]).orderBy(F.size("embedding"), "vec_id").toLocalIterator())
     out, carried = spark.createDataFrame([], schema), []
     while block := carried + list(islice(wanted, BLOCK - len(carried))):
         same = [b for b in block if len(b[1]) == len(block[0][1])]
         carried = block[len(same):]
-        found = kept(_best(rows, same, CellTables(len(same[0][1]), width, tables), probes, k))
-        full = {r.query_id for r in found.groupBy("query_id").count().where(F.col("count") >= k).collect()}
-        if short := [b for b in same if b[0] not in full]:
-            found = found.where(~F.col("query_id").isin([b[0] for b in short])).unionByName(_best(rows, short, None, 0, k))
+        order = np.random.default_rng(7).permutation(len(same))
+        few = min(MEASURED, -(-len(same) // 8))
+        exact = kept(_best(rows, [same[i] for i in order[:few]], None, 0, k))
+        out = out.unionByName(exact)
+        if not (others := [same[i] for i in order[few:]]):
+            continue
+        # Copies, at distance 0, share a cell of any width.
+        last = [r.score for r in exact.where((F.col("rank") == k) & (F.col("score") > 0)).collect()]
+        reach = float(np.quantile(last, SERVED)) if last else 0.0
+        found = kept(_best(rows, others, CellTables(len(same[0][1]), WIDTH * reach or 1.0, tables), probes, k))
+        near = {r.query_id for r in found.where((F.col("rank") == k) & (F.col("score") <= reach)).collect()}
+        if far := [b for b in others if b[0] not in near]:
+            found = found.where(~F.col("query_id").isin([b[0] for b in far])).unionByName(_best(rows, far, None, 0, k))
         out = out.unionByName(found)
     return out
 

@@ -221,6 +221,23 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("spread", [0.0, 1e-3])
+def test_a_large_group_of_copies_costs_other_queries_no_neighbours(spark, monkeypatch, spread):
+    measured = []
+    best = neighbours._best
+    monkeypatch.setattr(neighbours, "_best", lambda rows, block, tables, *rest: (
+        measured.extend(q for q, _ in block if not tables), best(rows, block, tables, *rest))[1])
+    rng = np.random.default_rng(4)
+    x = np.concatenate((rng.normal(size=(3000, 16)) * 0.25, 0.5 + spread * rng.normal(size=(2000, 16)))).astype(np.float32).astype(np.float64)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    hits = 0
+    for q, *near in neighbours.nearest_neighbours(table, table.where("vec_id % 30 = 0")).groupBy("query_id").agg(F.collect_list("vec_id")).collect():
+        distance = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+        distance[q] = np.inf
+        hits += len(set(np.argsort(distance)[:10].tolist()) & set(near[0])) if q < 3000 else 0
+    assert hits >= 0.9 * 1000 and len(measured) < 0.4 * 167  # the tables serve most queries
+
+
 def test_simhash_components_match_brute_force(spark, docs, empty):
     near = spark.createDataFrame([(100 + i, prose(5, 200 + i), "web", 1, "x", None) for i in range(20)], DOCS)
     rows = simhash.near_duplicate_groups(docs.unionByName(near)).collect()
