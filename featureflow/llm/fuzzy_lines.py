@@ -9,6 +9,8 @@ the links of all buckets into components. The first line of a component stays wh
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from featureflow.llm.components import connected_components
 from featureflow.llm.shared import kept, whole_groups
 from featureflow.session import read_table
 
-SHINGLE = 8  # bytes; shorter ones are common to most lines of a language
+SHINGLE = 5  # bytes, 8 at most; with longer ones a single changed letter parts lines of usual length
 BANDS = 10
 ROWS = 5
 SIMILAR = 0.8
@@ -37,8 +39,8 @@ def _joined_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     inside = np.ones(len(joined), dtype=bool)
     for k in range(1, SHINGLE):  # these would run into the next line
         inside[np.cumsum(lengths) - k] = False
-    value = np.ndarray(len(joined) - SHINGLE + 1, dtype="<u8", buffer=joined, strides=(1,))
-    return value[inside[:len(value)]], np.repeat(np.arange(len(lines)), lengths - SHINGLE + 1)
+    value = np.ndarray(len(joined) - SHINGLE + 1, dtype="<u8", buffer=joined + bytes(8 - SHINGLE), strides=(1,))
+    return value[inside[:len(value)]] & np.uint64((1 << 8 * SHINGLE) - 1), np.repeat(np.arange(len(lines)), lengths - SHINGLE + 1)
 
 
 def _hashed(value: np.ndarray) -> np.ndarray:
@@ -110,7 +112,8 @@ def similar_groups(lines: list[bytes]) -> np.ndarray:
 
 
 def _plain(line: Column) -> Column:
-    return F.lower(F.trim(line))
+    uneven = reduce(or_, (F.contains(line, F.lit(x)) for x in ("  ", "\t", "\r", "\f", "\v")))  # few lines need the costly pattern
+    return F.lower(F.trim(F.when(uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:

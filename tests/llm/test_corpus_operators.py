@@ -138,6 +138,14 @@ def test_similar_lines_go(spark, docs, empty):
     assert fuzzy_lines.drop_similar_lines(docs).count() == docs.count() and fuzzy_lines.drop_similar_lines(empty).count() == 0
 
 
+def test_lines_with_one_changed_letter_or_other_white_space_go(spark):
+    lines = [prose(300 + i, 20)[:60].strip() + "." for i in range(20)]
+    changed = [x[:30] + "#" + x[31:] for x in lines]
+    spaced = [x.replace(" ", " \t ") for x in lines]
+    rows = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate((lines, changed, spaced))], "doc_id long, text string")
+    assert {r.document.doc_id: r.n_removed for r in fuzzy_lines.drop_similar_lines(rows).collect()} == {0: 0, 1: 20, 2: 20}
+
+
 def _families(seed: int) -> list[bytes]:
     """Lines with random edits of a few base lines: some pairs are similar, others just miss it."""
     rng = np.random.default_rng(seed)
