@@ -2,7 +2,8 @@
 
 A text's units are its sentences; a line break ends one too. Units that read the same up to case,
 white space and punctuation share a digest. The occurrence that ranks first over the whole corpus
-stays and all others go, with their places in the original text on record.
+stays and all others go, with their places in the original text on record. Short units repeat by chance,
+so one goes only where it repeats together with the text before or after it.
 """
 
 from __future__ import annotations
@@ -17,18 +18,34 @@ from pyspark.sql import functions as F
 
 from featureflow.session import read_table
 
-MIN_WORDS = 5  # shorter units repeat by chance
+MIN_WORDS = 5  # shorter units count together with their neighbours
 MIN_CHARS = 25
 _UNIT = re.compile(r"[^\n.!?]+[.!?]*")
 _OTHER = re.compile(r"[\W_]+")
 
 
+def _telling(plain: str) -> bool:
+    return len(plain) >= MIN_CHARS and plain.count(" ") >= MIN_WORDS - 1
+
+
 def units(text: str) -> Iterator[tuple[int, int, bytes]]:
-    """(start, end, digest) of the units of ``text`` that are long enough, in code points."""
-    for m in _UNIT.finditer(text):
-        plain = _OTHER.sub(" ", m[0].lower()).strip()
-        if len(plain) >= MIN_CHARS and plain.count(" ") >= MIN_WORDS - 1:
-            yield m.start() + len(m[0]) - len(m[0].lstrip()), m.end(), xxhash.xxh3_128_digest(plain.encode())
+    """(start, end, digest) of the units of ``text``, in code points.
+
+    A short unit has up to two digests: with as many units before it as make it long enough, and with those after it.
+    """
+    found = [(m, plain) for m in _UNIT.finditer(text) if (plain := _OTHER.sub(" ", m[0].lower()).strip())]
+    for i, (m, plain) in enumerate(found):
+        start = m.start() + len(m[0]) - len(m[0].lstrip())
+        if _telling(plain):
+            yield start, m.end(), xxhash.xxh3_128_digest(plain.encode())
+            continue
+        for step, mark in ((-1, " <"), (1, " >")):
+            joined, at = plain, i + step
+            while not _telling(joined) and 0 <= at < len(found):
+                joined += mark + found[at][1]
+                at += step
+            if _telling(joined):
+                yield start, m.end(), xxhash.xxh3_128_digest(joined.encode())
 
 
 def repeated_units(docs: DataFrame) -> DataFrame:
@@ -48,7 +65,9 @@ def repeated_units(docs: DataFrame) -> DataFrame:
 
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
         digests, "doc_id long, text_hash long, start long, end long, digest binary")
-    place = F.struct("doc_id", "text_hash", "start")
+    # Both readers of ``found`` use all its columns and need no other filter, so texts are cut and digests dealt once.
+    found = found.where("digest is not null and text_hash is not null").repartition("digest")
+    place = F.struct("doc_id", "text_hash", "start", "end")
     first = found.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return found.join(first.drop("n"), "digest").where(~place.eqNullSafe(F.col("first"))).select(
         "doc_id", "text_hash", "start", "end").distinct()

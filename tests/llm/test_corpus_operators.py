@@ -194,6 +194,15 @@ def test_repeated_sentences_go_but_the_first(spark, docs, empty):
     assert units.remove_repeated_units(docs).count() == docs.count() and units.remove_repeated_units(empty).count() == 0
 
 
+def test_short_units_go_with_the_passage_around_them(spark):
+    passage = "Well then. The first long sentence of a passage stands here. Yes.\nNo.\nAnother long sentence of the passage follows it. The end."
+    rows = [(1, f"Nobody else has ever opened with these words. {passage}"), (2, f"Only this text opens in such a way. {passage} Yes. No."),
+            (3, "Yes. This sentence is found in no other text at all. The end.")]
+    found = {r.doc_id: r.kept_text for r in units.remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1] == rows[0][1] and found[3] == rows[2][1]
+    assert found[2].split() == "Only this text opens in such a way. Yes. No.".split()
+
+
 def test_secret_patterns_and_learned_formats(spark, docs, empty):
     rng = np.random.default_rng(2)
     hexes = ["".join(rng.choice(list("0123456789abcdef"), 40)) for _ in range(80)]
