@@ -116,6 +116,7 @@ class Moments:
     """Sums of one group's design matrix: n, Σy, Σy², Xᵀy and XᵀX."""
 
     def __init__(self, values: np.ndarray):
+        self.values = values
         k = int(round((-1 + np.sqrt(1 + 4 * (len(values) - 3))) / 2))
         self.n = float(values[0])
         self.sy = float(values[1])

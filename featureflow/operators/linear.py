@@ -77,3 +77,40 @@ def finite_or_none(x: float, limit: float | None = None):
     if limit is not None and x > limit:
         return None
     return float(x)
+
+
+def lasso_path(train: Moments, halvings: int = 10, tolerance: float = 1e-13) -> list[tuple[float, np.ndarray]]:
+    """(penalty, weights) that minimise mean((w.x + b - y)^2) / 2 + penalty * sum|w|, with b last and free of penalty.
+
+    The first penalty is the smallest that leaves no feature; each further one is half the one before. Coordinate
+    descent: every feature in turn takes its best weight given the others, which is exactly 0 if its covariance with
+    what they leave unexplained is within the penalty. Each penalty starts from the weights of the one before.
+    """
+    x, y = train.xtx[:-1, -1] / train.n, train.sy / train.n
+    cov, target = train.xtx[:-1, :-1] / train.n - np.outer(x, x), train.xty[:-1] / train.n - x * y
+    w = np.zeros(len(target))
+    largest = float(np.abs(target).max(initial=0.0))
+    path = []
+    for k in range(halvings + 1):
+        penalty = largest / 2**k
+        change = np.inf
+        while change > tolerance * max(1.0, np.abs(w).max(initial=0.0)):
+            change = 0.0
+            for j in range(len(w)):
+                if cov[j, j] <= 1e-15:
+                    continue  # a constant feature explains nothing
+                left = target[j] - cov[j] @ w + cov[j, j] * w[j]
+                new = max(left - penalty, 0.0) / cov[j, j] + min(left + penalty, 0.0) / cov[j, j]
+                change = max(change, abs(new - w[j]))
+                w[j] = new
+        path.append((penalty, np.append(w, y - w @ x)))
+    return path
+
+
+def cross_validated_rmse(folds: list[Moments], reg: float) -> float:
+    """RMSE over all rows, each predicted by the exact ridge solution on the other folds.
+
+    The moments of the other folds are the total less the fold's own, so the rows are read once for all folds.
+    """
+    total = sum(f.values for f in folds)
+    return float(np.sqrt(max(sum(f.sse(exact_ridge(Moments(total - f.values), reg)) for f in folds), 0.0) / total[0]))

@@ -9,12 +9,14 @@ from featureflow.functions.hashing import md5_bucket
 from featureflow.functions.metrics import log_loss as log_loss_expr
 from featureflow.functions.vectors import sparse_to_dense, sparse_dot_dense
 from featureflow.operators import encoding as E
+from featureflow.operators.calibration import apply_curve, rising_curve
 from featureflow.operators.evaluation import mean_log_loss_by, roc_points, score_logistic_sparse
 from featureflow.operators.ordering import global_index, top_k
+from featureflow.operators.reach import add_daily_sketches, reach_of_spans
 from featureflow.plans.sql_fragments import AD_VALID_CTE, md5_bucket_sql
-from featureflow.session import read_table
+from featureflow.session import job_folder, read_table
 from featureflow.sources.adlog import (
-    N_INT_FIELDS, INTEGER_PATTERN, feature_pairs, parse_ad_lines as parse_lines, week_of, with_split,
+    N_INT_FIELDS, INTEGER_PATTERN, day_of, feature_pairs, parse_ad_lines as parse_lines, week_of, with_split,
 )
 from featureflow.sources.models import attach_model
 
@@ -640,3 +642,29 @@ SELECT week AS week_start, CAST(field AS INTEGER) AS field, CAST(any_value(n_now
        sum(abs(now / n_now - before / n_before)) / 2 AS distance
 FROM t WHERE n_before > 0 GROUP BY week, field
 """
+
+
+def click_calibration(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
+    """Test lines with the supplied model's probability and its calibrated value.
+
+    The rising curve is fitted on the validation lines and written to ``<output>/curve``.
+    """
+    path = f"{output or job_folder(spark, 'click_calibration')}/curve"
+    scored = scored_ads(spark, table_dir).withColumn("p", F.round("p", 12)).persist()
+    rising_curve(scored.where(F.col("split") == "validation"), "p", "label").write.parquet(path)
+    tested = scored.where(F.col("split") == "test").select("line_id", "label", "p")
+    return apply_curve(tested, spark.read.parquet(path), "p", "calibrated_p")
+
+
+def feature_reach(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
+    """Estimated distinct values of every ad field over every span of days.
+
+    ``<output>/daily`` keeps a sketch for each day and field. Lines that arrive on the day of the display are loaded first;
+    later ones then change their own day's sketches only.
+    """
+    path = f"{output or job_folder(spark, 'feature_reach')}/daily"
+    lines = parse_lines(_log(spark, table_dir), "shown_at", "received_at")
+    late = day_of(F.col("received_at")) > day_of(F.col("shown_at"))
+    for version, arrived in enumerate((~late, late)):
+        add_daily_sketches(feature_pairs(lines.where(arrived), day_of(F.col("shown_at")).alias("day")), "field", "value", path, version)
+    return reach_of_spans(spark, path, "field")

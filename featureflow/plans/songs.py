@@ -12,7 +12,10 @@ from featureflow.operators.evaluation import rmse_of, score_linear
 from featureflow.operators.linalg import (
     center, collect_moments, element_sums, moment_sums, unit_eigvectors,
 )
-from featureflow.operators.linear import exact_ridge, finite_or_none, gradient_descent, minibatch_descent
+from featureflow.operators.linear import (
+    cross_validated_rmse, exact_ridge, finite_or_none, gradient_descent, lasso_path, minibatch_descent,
+)
+from featureflow.operators.resampling import rmse_differences
 from featureflow.operators.ordering import top_k
 from featureflow.plans.sql_fragments import AD_VALID_CTE, SONG_VALID_CTE
 from featureflow.session import job_folder, read_table
@@ -307,8 +310,11 @@ FROM names LEFT JOIN per ON names.split = per.split
 """
 
 
-def model_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Validation RMSE of the mean baseline and the two supplied song models, in one pass."""
+COMPARED_MODELS = ["baseline", "song_linear", "song_interactions"]
+
+
+def _compared_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """record_id and label of the validation records, and a prediction for each of ``COMPARED_MODELS``."""
     df = songs(spark, table_dir)
     models = _models(spark, table_dir)
     mean = df.where(F.col("split") == "train").agg(F.avg("label").alias("_mu"))
@@ -316,18 +322,21 @@ def model_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
     val = attach_model(val, models, "song_linear", prefix="a_")
     val = attach_model(val, models, "song_interactions", prefix="b_").crossJoin(F.broadcast(mean))
     x = F.col("features")
-    preds = val.select(
-        "label",
+    return val.select(
+        "record_id", "label",
         F.col("_mu").alias("baseline"),
         (V.dot(x, F.col("a_weights")) + F.col("a_intercept")).alias("song_linear"),
         (V.dot(V.two_way_interactions(x), F.col("b_weights")) + F.col("b_intercept")).alias("song_interactions"),
     )
-    names = ["baseline", "song_linear", "song_interactions"]
-    wide = preds.agg(
+
+
+def model_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Validation RMSE of the mean baseline and the two supplied song models, in one pass."""
+    wide = _compared_predictions(spark, table_dir).agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),
-        *[F.sqrt(F.avg(F.pow(F.col("label") - F.col(m), 2))).alias(m) for m in names],
+        *[F.sqrt(F.avg(F.pow(F.col("label") - F.col(m), 2))).alias(m) for m in COMPARED_MODELS],
     )
-    return wide.unpivot("n_rows", names, "model", "rmse").select("model", "n_rows", "rmse")
+    return wide.unpivot("n_rows", COMPARED_MODELS, "model", "rmse").select("model", "n_rows", "rmse")
 
 
 MODEL_COMPARISON_SQL = f"""
@@ -348,6 +357,11 @@ UNION ALL SELECT 'song_interactions', CAST(count(*) AS BIGINT), sqrt(avg((label
 """
 
 
+def model_comparison_interval(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Difference of the validation RMSE of every two of the compared song models, with its 95 % interval."""
+    return rmse_differences(_compared_predictions(spark, table_dir), "record_id", "label", COMPARED_MODELS)
+
+
 def least_squares_gradient(spark: SparkSession, table_dir: str) -> DataFrame:
     """Σ (w.x - y) x over all valid records for the supplied song weights (no intercept)."""
     df = attach_model(songs(spark, table_dir), _models(spark, table_dir), "song_linear")
@@ -575,6 +589,39 @@ def song_ridge_closed_form(spark: SparkSession, table_dir: str, output: str | No
     return spark.createDataFrame(rows, schema)
 
 
+def song_lasso_path(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Song-year weights under an L1 penalty that halves ten times, from the smallest that leaves only the intercept.
+
+    A feature that drops out has weight exactly 0; ``val_rmse`` shows what that costs. The intercept is feature -1.
+    """
+    m = song_moments(spark, table_dir)
+    rows = []
+    for k, (penalty, w) in enumerate(lasso_path(m["train"]) if "train" in m else ()):
+        rmse_of_k = m["validation"].rmse(w) if "validation" in m else None
+        rows += [(k, penalty, j if j < len(w) - 1 else -1, float(x), rmse_of_k) for j, x in enumerate(w)]
+    return spark.createDataFrame(rows, "k int, reg_param double, feature_index int, weight double, val_rmse double")
+
+
+FOLDS = 10
+
+
+def ridge_cross_validation(spark: SparkSession, table_dir: str) -> DataFrame:
+    """RMSE of the interaction ridge model for six penalties over ten folds of the train and validation records.
+
+    ``chosen`` marks the lowest, and the smallest penalty among equals. The test records stay untouched.
+    """
+    u = split_unit(F.col("record_id"))
+    rows = songs(spark, table_dir).where(F.col("split") != "test").withColumn("fold", F.floor(u / (0.9 / FOLDS)))
+    folds = collect_moments(moment_sums(rows, "features", "fold", "label", interactions=True, intercept=True), "fold")
+    schema = "reg_param double, n_rows bigint, cv_rmse double, chosen boolean"
+    if len(folds) < 2:
+        return spark.createDataFrame([], schema)
+    found = [(reg, cross_validated_rmse(list(folds.values()), reg)) for reg in SURFACE_PENALTIES]
+    best = next(reg for reg, loss in found if loss <= min(x for _, x in found) * (1 + 1e-9))
+    n = int(sum(m.n for m in folds.values()))
+    return spark.createDataFrame([(reg, n, loss, reg == best) for reg, loss in found], schema)
+
+
 # ---------------------------------------------------------------------------- PCA of features
 
 def song_feature_pca(spark: SparkSession, table_dir: str, k: int = 3) -> DataFrame:

@@ -9,6 +9,8 @@ from featureflow.functions.text import (
     OTHER_CHARACTERS, clean_text, is_blank, letters_and_numbers, space_tokens,
 )
 from featureflow.operators import words as W
+from featureflow.operators.similarity import most_similar
+from featureflow.operators.speeches import speeches
 from featureflow.operators.ordering import global_index, top_k_per_group
 from featureflow.plans.sql_fragments import (
     DISTINCT_LINES, WORDS_CTE, WS_CHARS_SQL, clean_sql, words_sql,
@@ -364,3 +366,43 @@ r AS (
 )
 SELECT work_id, title, CAST(rank AS INTEGER) AS rank, word, CAST(n AS BIGINT) AS count, score FROM r WHERE rank <= 10
 """
+
+
+def similar_works(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The five works in the same language whose word counts are most like each work's, by cosine."""
+    works = read_table(spark, table_dir, "works").select("work_id", "title", "lang")
+    counts = W.word_counts(_corpus(spark, table_dir), "work_id").join(works.select("work_id", "lang"), "work_id")
+    titles = works.select("work_id", "title")
+    return most_similar(counts, "lang", "work_id", "word", "count", 5).join(titles, "work_id").join(
+        titles.select(F.col("work_id").alias("similar"), F.col("title").alias("similar_title")), "similar"
+    ).select("work_id", "title", "rank", F.col("similar").alias("similar_work_id"), "similar_title", "similarity")
+
+
+SIMILAR_WORKS_SQL = f"""
+WITH {WORDS_CTE},
+counts AS (SELECT work_id, word, count(*) AS n FROM occ GROUP BY work_id, word),
+sizes AS (SELECT c.work_id, w.title, w.lang, sqrt(sum(n * n)) AS size
+          FROM counts c JOIN works w ON c.work_id = w.work_id GROUP BY c.work_id, w.title, w.lang),
+dots AS (SELECT a.work_id AS a, b.work_id AS b, sum(a.n * b.n) AS dot FROM counts a JOIN counts b ON a.word = b.word GROUP BY a.work_id, b.work_id),
+pairs AS (
+  SELECT a.work_id, a.title, b.work_id AS similar_work_id, b.title AS similar_title, coalesce(dot, 0) / (a.size * b.size) AS similarity
+  FROM sizes a JOIN sizes b ON a.lang = b.lang AND a.work_id <> b.work_id LEFT JOIN dots ON dots.a = a.work_id AND dots.b = b.work_id),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY work_id ORDER BY round(similarity, 9) DESC, similar_work_id) AS INTEGER) AS rank FROM pairs)
+SELECT work_id, title, rank, similar_work_id, similar_title, similarity FROM ranked WHERE rank <= 5
+"""
+
+
+def speaker_turns(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The corpus as speeches: each speaker tag with everything said until the work's next tag."""
+    return speeches(distinct_lines(_corpus(spark, table_dir), "work_id", "file_name", "line_no", "text"))
+
+
+SPEAKER_TURNS_SQL = rf"""
+WITH l AS (SELECT DISTINCT line_id, work_id, file_name, line_no, text, trim(coalesce(text, ''), {WS_CHARS_SQL}) AS bare FROM corpus_lines),
+tagged AS (SELECT *, regexp_full_match(bare, '\p{{Lu}}( *\p{{Lu}})+\.') AS is_tag FROM l),
+placed AS (SELECT *, sum(CAST(is_tag AS INTEGER)) OVER (PARTITION BY work_id ORDER BY file_name, line_no, line_id) AS speech_no FROM tagged)
+SELECT min(line_id) FILTER (is_tag) AS tag_line_id, work_id, CAST(speech_no AS BIGINT) AS speech_no,
+       min(bare[:-2]) FILTER (is_tag) AS speaker, count(*) FILTER (NOT is_tag AND bare <> '') AS n_lines,
+       coalesce(string_agg(text, chr(10) ORDER BY file_name, line_no, line_id) FILTER (NOT is_tag AND bare <> ''), '') AS text
+FROM placed WHERE speech_no > 0 GROUP BY work_id, speech_no
+"""

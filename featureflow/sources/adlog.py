@@ -70,6 +70,11 @@ def with_split(df: DataFrame, key: str = "line_id") -> DataFrame:
     return df.withColumn("split", split_of(F.col(key)))
 
 
+def day_of(instant: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
+
+
 def week_of(instant: Column) -> Column:
     """The Monday (UTC) of the week of a timestamp, whatever the session's time zone."""
     days = F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int")

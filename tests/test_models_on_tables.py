@@ -8,8 +8,15 @@ import hashlib
 import numpy as np
 import pytest
 
+from featureflow.operators.calibration import apply_curve, rising_curve
+from featureflow.operators.components import leading_components
 from featureflow.operators.evaluation import auc_by
+from featureflow.operators.reach import add_daily_sketches, reach_of_spans
+from featureflow.operators.resampling import rmse_differences
+from featureflow.operators.similarity import most_similar
+from featureflow.operators.speeches import speeches
 from featureflow.plans import ctr, points, songs
+from featureflow.sources.keyed_table import read_table as read_keyed
 
 UTC = dt.timezone.utc
 
@@ -216,3 +223,135 @@ def test_components_and_scores_of_points(spark, tmp_path):
     assert np.allclose([r.eigenvalue for r in fit], values[::-1])
     scores = {r.point_id: r.scores for r in points.pca_scores(spark, str(tmp_path)).collect()}
     assert np.allclose(np.abs([scores[i] for i in range(200)]), np.abs(x @ vectors[:, ::-1]))
+
+
+def test_lasso_path(spark, song_tables):
+    folder, x, year, parts, _ = song_tables
+    y, train, val = year - year.min(), parts == "train", parts == "validation"
+    rows = songs.song_lasso_path(spark, folder).collect()
+    assert len(rows) == 11 * 13
+    for k in range(11):
+        own = {r.feature_index: r for r in rows if r.k == k}
+        w, b, penalty = np.array([own[j].weight for j in range(12)]), own[-1].weight, own[0].reg_param
+        left = y[train] - x[train] @ w - b
+        slope = x[train].T @ left / train.sum()
+        # the conditions for a minimum: what is left has mean 0, and no feature explains more of it than the penalty
+        assert abs(left.mean()) < 1e-9 and np.all(np.abs(slope) <= penalty + 1e-9)
+        assert np.allclose(slope[w != 0], penalty * np.sign(w[w != 0]), atol=1e-9)
+        assert own[0].val_rmse == pytest.approx(np.sqrt(np.mean((y[val] - x[val] @ w - b) ** 2)))
+        assert k or (not w.any() and b == pytest.approx(y[train].mean()))
+
+
+def test_cross_validation_equals_separate_fits(spark, song_tables):
+    folder, x, year, parts, _ = song_tables
+    used = parts != "test"
+    fold = np.array([int(unit(i) / 0.09) for i in range(400)])
+    y, xb = year - year.min(), interactions(x)
+    rows = {r.reg_param: r for r in songs.ridge_cross_validation(spark, folder).collect()}
+    assert len(rows) == 6
+    for reg in (1e-4, 1e-2, 1.0):
+        squares = []
+        for f in range(10):
+            fit, own = used & (fold != f), used & (fold == f)
+            w = np.linalg.solve(xb[fit].T @ xb[fit] / fit.sum() + reg * np.eye(157), xb[fit].T @ y[fit] / fit.sum())
+            squares.append((y[own] - xb[own] @ w) ** 2)
+        assert rows[reg].cv_rmse == pytest.approx(np.sqrt(np.concatenate(squares).mean()), rel=1e-6)
+        assert rows[reg].n_rows == used.sum()
+    assert [r.reg_param for r in rows.values() if r.chosen] == [min(rows, key=lambda reg: rows[reg].cv_rmse)]
+
+
+def test_rmse_intervals(spark):
+    rng = np.random.default_rng(5)
+    errors = rng.normal(0, [2.0, 1.8, 2.5], (600, 3))
+    table = spark.createDataFrame([(i, 0.0, *map(float, e)) for i, e in enumerate(errors)], "id long, label double, a double, b double, c double")
+    got = {(r.model_a, r.model_b): r for r in rmse_differences(table, "id", "label", ["a", "b", "c"]).collect()}
+    again = {(r.model_a, r.model_b): r for r in rmse_differences(table.orderBy("b").repartition(7), "id", "label", ["a", "b", "c"]).collect()}
+    drawn = np.sqrt((errors[rng.integers(0, 600, (20_000, 600))] ** 2).mean(axis=1))
+    for i, j in ((0, 1), (0, 2), (1, 2)):
+        row = got["abc"[i], "abc"[j]]
+        low, high = np.quantile(drawn[:, i] - drawn[:, j], [0.025, 0.975])
+        assert row.n_rows == 600 and row.rmse_diff == pytest.approx(np.subtract(*np.sqrt((errors[:, [i, j]] ** 2).mean(axis=0))))
+        assert abs(row.low - low) < (high - low) / 10 and abs(row.high - high) < (high - low) / 10
+        assert np.allclose(again["abc"[i], "abc"[j]][2:], row[2:], rtol=1e-12)
+    assert rmse_differences(table.limit(0), "id", "label", ["a", "b"]).count() == 0
+
+
+def test_rising_curve(spark):
+    rng = np.random.default_rng(6)
+    score = rng.integers(0, 60, 500) / 60
+    label = (rng.random(500) < score**2).astype(float)
+    table = spark.createDataFrame([(float(s), float(x)) for s, x in zip(score, label)], "s double, y double").repartition(5)
+    curve = rising_curve(table, "s", "y")
+    points = sorted(set(score))
+    n, total = (np.array([np.sum(w[score == p]) for p in points]) for w in (np.ones(500), label))
+    sums = lambda a, i, j: a[i:j + 1].sum()
+    want = [max(min(sums(total, i, j) / sums(n, i, j) for j in range(k, len(points))) for i in range(k + 1)) for k in range(len(points))]
+    asked = spark.createDataFrame([(p,) for p in [-1.0, *map(float, points), 0.5001, 2.0]], "s double")
+    got = {r.s: r.value for r in apply_curve(asked, curve, "s", "value").collect()}
+    assert np.allclose([got[p] for p in points], want) and got[-1.0] == got[points[0]]
+    assert got[2.0] == got[points[-1]] and got[0.5001] == got[0.5]
+    assert apply_curve(asked, rising_curve(table.limit(0), "s", "y"), "s", "value").where("value is null").count() == len(got)
+
+
+def test_daily_sketches(spark, tmp_path):
+    rng = np.random.default_rng(7)
+    day = lambda d: dt.date(2026, 3, 1 + d)
+    rows = [(day(d), f, "" if v == 0 else str(v)) for d in range(6) for f, n in ((0, 3), (1, 20_000)) for v in rng.integers(0, n, 4_000).tolist()]
+    late = [(day(2), 1, f"late {i}") for i in range(3_000)]
+    schema, path = "day date, field int, value string", str(tmp_path / "daily")
+    add_daily_sketches(spark.createDataFrame(rows, schema), "field", "value", path, 0)
+    before = {(r.day, r.field): bytes(r.sketch) for r in read_keyed(spark, path).collect()}
+    add_daily_sketches(spark.createDataFrame(late + rows[:100], schema), "field", "value", path, 1)
+    after = {(r.day, r.field): bytes(r.sketch) for r in read_keyed(spark, path).collect()}
+    assert len(after) == len(before) and {k for k in after if after[k] != before[k]} <= {(day(2), 1), (day(0), 0)}
+    spans = reach_of_spans(spark, path, "field").collect()
+    assert len(spans) == 2 * 21
+    for r in spans:
+        exact = len({v for d, f, v in rows + late if f == r.field and r.from_day <= d <= r.to_day})
+        assert r.estimate == pytest.approx(exact, rel=0.05)
+
+
+def test_leading_components(spark):
+    rng = np.random.default_rng(8)
+    x = np.zeros((300, 90))
+    for field in range(6):
+        x[np.arange(300), field * 15 + np.minimum(rng.geometric(0.3, 300) - 1, 14)] = 1
+    table = spark.createDataFrame([([int(i) for i in np.flatnonzero(r)], [1.0] * 6) for r in x], "idx array<int>, val array<double>")
+    got = leading_components(table, 90, 4).collect()
+    assert len(got) == 4 * 90
+    v, values = np.zeros((90, 4)), np.zeros(4)
+    for r in got:
+        v[r.j, r.rank - 1], values[r.rank - 1] = r.loading, r.eigenvalue
+    exact = np.linalg.eigvalsh(np.cov(x.T, bias=True))[::-1][:4]
+    assert np.allclose(values, exact, rtol=0.01) and np.allclose(v.T @ v, np.eye(4), atol=1e-9)
+    assert np.allclose(((x - x.mean(axis=0)) @ v).var(axis=0), exact, rtol=0.01)
+    assert all(c[np.abs(c).argmax()] > 0 for c in v.T)
+    few = leading_components(table.limit(2), 90, 4).collect()  # two rows span one direction
+    assert {r.rank for r in few} == ({1} if x[0].tolist() != x[1].tolist() else set())
+    assert leading_components(table.limit(0), 90, 4).count() == 0
+
+
+@pytest.mark.parametrize("block_entries", [500_000, 40])
+def test_most_similar_rows(spark, block_entries):
+    rng = np.random.default_rng(9)
+    x = rng.poisson(0.4, (30, 25)) + np.eye(30, 25, dtype=int)
+    x[7], x[25:, 0] = 2 * x[3], 5
+    entries = [("ab"[r % 2], r, f"w{c}", int(x[r, c])) for r in range(30) for c in np.flatnonzero(x[r])]
+    table = spark.createDataFrame(entries, "lang string, work int, word string, n long")
+    got = {(r.work, r["rank"]): r for r in most_similar(table, "lang", "work", "word", "n", 5, block_entries).collect()}
+    assert len(got) == 30 * 5
+    size = np.sqrt((x * x).sum(axis=1))
+    for r in range(30):
+        order = sorted((-round(x[r] @ x[s] / size[r] / size[s], 9), s) for s in range(r % 2, 30, 2) if s != r)[:5]
+        assert [got[r, i + 1].similar for i in range(5)] == [s for _, s in order]
+        assert np.allclose([got[r, i + 1].similarity for i in range(5)], [-c for c, _ in order], atol=1e-9)
+
+
+def test_speeches_run_on_into_the_next_file(spark):
+    lines = [(1, "b", 1, "still  Anna"), (2, "b", 2, " BEN. "), (3, "a", 2, "ANNA."), (4, "a", 1, "A play"), (5, "a", 3, "Hello,\t"), (6, "a", 4, " \t"),
+             (7, "c", 1, None), (8, "c", 2, "[Exit]"), (9, "d", 1, "É B. Z."), (10, "d", 2, "ÉB  Z."), (11, "d", 3, "X.")]
+    table = spark.createDataFrame([(i, w, *r) for w in (1, 2) for i, *r in [(100 * w + x[0], *x[1:]) for x in lines]],
+                                  "line_id long, work_id int, file_name string, line_no int, text string")
+    got = sorted(tuple(r) for r in speeches(table).where("work_id = 2").collect())
+    assert got == [(202, 2, 2, "BEN", 2, "[Exit]\nÉ B. Z."), (203, 2, 1, "ANNA", 2, "Hello,\t\nstill  Anna"), (210, 2, 3, "ÉB  Z", 1, "X.")]
+    assert speeches(table.limit(0)).count() == 0
