@@ -198,12 +198,22 @@ def test_one_hot_models(spark, ad_table):
 
 
 def test_hashed_models_agree_with_each_other(spark, ad_table):
-    folder, _ = ad_table
+    folder, facts = ad_table
     grid = ctr.grid_logistic(spark, folder, iterations=3).collect()
     best = min(grid, key=lambda r: r.val_log_loss)
     job = {(r.split, r.model): r for r in ctr.ctr_hashed_job(spark, folder, iterations=3).collect()}
     assert best.chosen and np.isclose(job["validation", "hashed"].log_loss, best.val_log_loss)
-    assert ctr.logistic_tuning_surface(spark, folder, iterations=1).count() == 36
+    tokens = [{f"{v}{i}" for i, v in enumerate(f[3])} for f in facts]
+    bucket = [[int(hashlib.md5(t.encode()).hexdigest(), 16) % 32768 for t in row] for row in tokens]
+    used = sorted({b for row in bucket for b in row})
+    x = np.array([[row.count(b) for b in used] + [1] for row in bucket], dtype=float)
+    y, parts = np.array([f[2] for f in facts], dtype=float), np.array([split(i) for i in range(len(facts))])
+    train, val = parts == "train", parts == "validation"
+    rows = ctr.logistic_tuning_surface(spark, folder, iterations=4).collect()
+    assert {(r.step, r.reg_param) for r in rows} == {(s, r) for s in ctr.SURFACE_STEPS for r in ctr.SURFACE_PENALTIES}
+    for r in rows:
+        p = sigmoid(np.clip(x[val] @ descent(x[train], y[train], 4, r.step, r.reg_param, 1.0, sigmoid), -20, 20))
+        assert np.isclose(r.val_log_loss, -np.log(np.where(y[val] == 1, p, 1 - p)).mean())
 
 
 def test_auc_counts_ties_half(spark):
@@ -223,6 +233,16 @@ def test_components_and_scores_of_points(spark, tmp_path):
     assert np.allclose([r.eigenvalue for r in fit], values[::-1])
     scores = {r.point_id: r.scores for r in points.pca_scores(spark, str(tmp_path)).collect()}
     assert np.allclose(np.abs([scores[i] for i in range(200)]), np.abs(x @ vectors[:, ::-1]))
+    job = points.points_pca_job(spark, str(tmp_path)).orderBy("rank").collect()
+    assert np.allclose([r.eigenvalue for r in job], values[::-1])
+
+
+def test_components_of_song_features(spark, song_tables):
+    folder, x, _, _, _ = song_tables
+    rows = songs.song_feature_pca(spark, folder).orderBy("rank").collect()
+    values, vectors = np.linalg.eigh(np.cov(x.T, bias=True))
+    assert np.allclose([r.eigenvalue for r in rows], values[::-1]) and [r.component is None for r in rows] == [False] * 3 + [True] * 9
+    assert np.allclose(np.abs([r.component for r in rows[:3]]), np.abs(vectors.T[:-4:-1]))
 
 
 def test_lasso_path(spark, song_tables):
