@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureflow.llm.components import connected_components
-from featureflow.llm.shared import kept, whole_groups
+from featureflow.llm.shared import free_finished_shuffles, whole_groups
 from featureflow.session import read_table
 
 SHINGLE = 5  # bytes, 8 at most; with longer ones a single changed letter parts lines of usual length
@@ -187,6 +187,7 @@ def drop_similar_lines(docs: DataFrame) -> DataFrame:
     doc = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("_doc")
     lines = _lines(docs.select(doc, "text"))
     roots = line_components(lines).select(F.col("key").alias("_key"), "component")
+    free_finished_shuffles(docs.sparkSession)  # the links are stored; texts and band keys were dealt for them alone
     places = lines.where("key is not null").select("_doc", "number", "key")
     rooted = places.join(roots, F.col("key") == F.col("_key"), "left").select("_doc", "number", F.coalesce("component", "key").alias("root"))
     place = F.struct("_doc", "number")

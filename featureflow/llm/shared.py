@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featureflow.session import checkpoint_root, shuffle_partitions
@@ -18,6 +19,15 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of DataFrames that are no longer in use.
+
+    It does so when the driver collects its garbage, which may take longer than the executors' disks last.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def rank_within(df: DataFrame, group: list[str], order: list[Column], name: str) -> DataFrame:
     """Add ``name``: the 0-based rank of each row within its group (nulls form a group).
 
