@@ -1,11 +1,12 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-Examples are a bounded sample of labelled documents. Their vocabulary is the words that tell the
-two labels apart; weights use document frequencies over the whole corpus. The examples lie in an
-inverted index cut into blocks, with the largest weight of each word in each block: those bound
-the cosine of a whole block, so blocks that can't reach the best ``k`` are skipped and the result is
-still exact. Neighbours vote by their cosine, and a monotone curve fitted on the examples
-themselves, each without its own vote, turns votes into probabilities.
+Examples are a bounded sample of labelled documents. All their words count: a word weighs by its frequency in
+the text, by its rarity over the whole corpus, and by how clearly its share of examples differs between the
+labels, since a few insults in a long text would drown otherwise. Words that no example holds are left out. The
+examples lie in an inverted index cut into blocks, with the largest weight of each word in each block: those
+bound the cosine of a whole block, so blocks that can't reach the best ``k`` are skipped and the result is
+still exact. Neighbours vote by their cosine, and a monotone curve fitted on the examples' own votes turns votes
+into probabilities. An example never votes on its own text, nor on an equal one.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from math import log, sqrt
+from hashlib import blake2b
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,10 @@ from pyspark.sql import functions as F
 
 from featureflow.session import read_table
 
-EXAMPLES = 1500  # of each label, at most: those with the lowest hashes of their ids
-VOCABULARY = 1000  # words, at most
-SEPARATION = 3.5  # standard errors between the two labels' shares of documents with a word
+EXAMPLES = 1500  # of each label, at most: those with the lowest hashes of their ids; bounds the index that each task holds
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 64  # examples that share one bound
+FULL = 16  # words in one of this many examples have a full row of weights in the index
 THRESHOLD = 0.7
 _WORD = re.compile(r"\w+")
 
@@ -35,27 +36,88 @@ def _words(text: str | None) -> Counter:
     return Counter(_WORD.findall((text or "").lower()))
 
 
+def _digest(text: str | None) -> bytes:
+    return blake2b((text or "").encode(), digest_size=16).digest()
+
+
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its stop, end to end."""
+    sizes = stops - starts
+    out = np.repeat(starts - np.cumsum(sizes, dtype=starts.dtype) + sizes, sizes)
+    out += np.arange(len(out), dtype=out.dtype)
+    return out
+
+
 class BlockMaxIndex:
-    """Exact nearest examples by cosine, skipping blocks whose bound is too low."""
+    """Exact nearest examples by cosine, skipping blocks whose bound is too low.
 
-    def __init__(self, weights: np.ndarray):
-        heaviest = weights.argmax(axis=1) if weights.size else np.arange(len(weights))
-        order = np.argsort(heaviest, kind="stable")  # alike examples share a block: tighter bounds
-        self.ids = order
-        self.blocks = [weights[order[i:i + BLOCK]] for i in range(0, len(order), BLOCK)]
-        self.most = np.array([b.max(axis=0) for b in self.blocks]).reshape(len(self.blocks), weights.shape[1])
+    Each word has a list of the examples that hold it, cut where a block of examples ends. A cut
+    keeps its largest weight, and those of a query's words bound the cosine of a whole block. Words
+    that one in ``FULL`` examples holds have a full row of weights instead, which is faster to read.
+    """
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], words: int):
+        """``vectors``: the word numbers and weights of each example, of unit length."""
+        size = len(vectors)
+        heaviest = np.array([t[w.argmax()] if len(t) else words for t, w in vectors], dtype=np.int64)
+        self.ids = np.argsort(heaviest, kind="stable")  # alike examples share a block: tighter bounds
+        self.block_of = np.arange(size) // BLOCK
+        self.heads = np.arange(0, size, BLOCK)
+        ordered = [vectors[i] for i in self.ids]
+        place = np.repeat(np.arange(size), [len(t) for t, _ in ordered])
+        term = np.concatenate([np.zeros(0, dtype=np.int64), *[t for t, _ in ordered]])
+        weight = np.concatenate([np.zeros(0), *[w for _, w in ordered]])
+        common = np.bincount(term, minlength=words) * FULL >= max(size, 1)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((int(common.sum()), size))
+        full = common[term]
+        self.rows[self.row[term[full]], place[full]] = weight[full]
+        place, term, weight = place[~full], term[~full], weight[~full]
+        by_term = np.argsort(term, kind="stable")
+        self.place, self.weight, term = place[by_term], weight[by_term], term[by_term]
+        block = self.place // BLOCK
+        new = np.ones(len(term), dtype=bool)
+        new[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
+        cuts = np.flatnonzero(new)
+        self.cut = np.append(cuts, len(term))
+        self.block = block[cuts]
+        self.most = np.maximum.reduceat(self.weight, cuts) if len(cuts) else self.weight
+        self.first = np.searchsorted(term[cuts], np.arange(words + 1))
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: list[int] | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Up to ``k`` examples with a cosine above 0, nearest first, ties to the earlier example."""
-        bound = self.most[:, terms] @ weights
         ids, scores, reach = np.zeros(0, dtype=np.int64), np.zeros(0), 0.0
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or bound[b] < reach - 1e-9:
+        if not len(self.ids):
+            return ids, scores
+        row = self.row[terms]
+        query = np.zeros(len(self.rows))
+        query[row[row >= 0]] = weights[row >= 0]
+        base = query @ self.rows
+        terms, weights = terms[row < 0], weights[row < 0]
+        lists = _ranges(self.first[terms], self.first[terms + 1])
+        weight = np.repeat(weights, self.first[terms + 1] - self.first[terms])
+        block = self.block[lists]
+        bound = np.maximum.reduceat(base, self.heads) + np.bincount(block, self.most[lists] * weight, minlength=len(self.heads))
+        order = np.argsort(-bound, kind="stable")
+        at, step = 0, 8
+        while at < len(order):
+            due = order[at:at + step]
+            due = due[(bound[due] > 0) & (bound[due] >= reach - 1e-9)]
+            if not len(due):
                 break
-            own = self.ids[b * BLOCK:(b + 1) * BLOCK]
-            score = self.blocks[b][:, terms] @ weights
-            met = (score > 0) & (own != without)
-            ids, scores = np.concatenate((ids, own[met])), np.concatenate((scores, score[met]))
+            at, step = at + step, 4 * step
+            chosen = np.zeros(len(bound), dtype=bool)
+            chosen[due] = True
+            read = chosen[block]
+            starts, stops = self.cut[lists[read]], self.cut[lists[read] + 1]
+            postings = _ranges(starts, stops)
+            score = base + np.bincount(self.place[postings], self.weight[postings] * np.repeat(weight[read], stops - starts), minlength=len(base))
+            met = np.flatnonzero(chosen[self.block_of] & (score > 0) & (score >= reach - 1e-9))
+            own, score = self.ids[met], score[met]
+            if without:
+                others = ~np.isin(own, without)
+                own, score = own[others], score[others]
+            ids, scores = np.concatenate((ids, own)), np.concatenate((scores, score))
             best = np.lexsort((ids, -np.round(scores, 9)))[:k]
             ids, scores = ids[best], scores[best]
             reach = scores[-1] if len(ids) == k else 0.0
@@ -77,50 +139,58 @@ def rising_curve(votes: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tu
 
 
 class ToxicityModel:
-    def __init__(self, examples: list[tuple[int, int, dict]], totals: dict[int, int]):
-        """``examples``: (doc_id, label, word counts); ``totals``: labelled documents of each label."""
+    def __init__(self, examples: list[tuple[int, int, bytes, dict]], totals: dict[int, int]):
+        """``examples``: (doc_id, label, digest of the text, word counts); ``totals``: labelled documents of each label."""
         self.ids = [e[0] for e in examples]
         self.toxic = np.array([e[1] for e in examples], dtype=np.float64)
-        self.words = self._telling_words(examples)
+        self.same: dict[bytes, list[int]] = {}
+        for i, e in enumerate(examples):
+            self.same.setdefault(e[2], []).append(i)
+        self.digests = [e[2] for e in examples]
+        self.counts = [e[3] for e in examples]
+        self.words = sorted(set().union(*self.counts))
         self.at = {w: i for i, w in enumerate(self.words)}
-        self.counts = [{w: c for w, c in e[2].items() if w in self.at} for e in examples]
         self.weight = np.array([totals[e[1]] / max(1, int((self.toxic == e[1]).sum())) for e in examples])
 
-    def _telling_words(self, examples: list[tuple[int, int, dict]]) -> list[str]:
-        size = [max(1, sum(e[1] == y for e in examples)) for y in (0, 1)]
-        having = [Counter(w for e in examples if e[1] == y for w in e[2]) for y in (0, 1)]
-        scores = []
-        for w in having[0].keys() | having[1].keys():
-            a, b = having[0][w], having[1][w]
-            share = (a + b + 1) / (size[0] + size[1] + 2)
-            apart = abs(b / size[1] - a / size[0]) / sqrt(share * (1 - share) * (1 / size[0] + 1 / size[1]))
-            if apart >= SEPARATION:
-                scores.append((-apart, w))
-        return [w for _, w in sorted(scores)[:VOCABULARY]]
+    def _contrast(self) -> np.ndarray:
+        """Standard errors between the two labels' shares of examples with each word, 1 at least."""
+        size = [max(1, int((self.toxic == y).sum())) for y in (0, 1)]
+        having = np.zeros((2, len(self.words)))
+        for y, counts in zip(self.toxic.astype(int), self.counts):
+            having[y, [self.at[w] for w in counts]] += 1
+        share = (having.sum(axis=0) + 1) / (sum(size) + 2)
+        apart = np.abs(having[1] / size[1] - having[0] / size[0])
+        return np.maximum(1.0, apart / np.sqrt(share * (1 - share) * (1 / size[0] + 1 / size[1])))
 
     def fit(self, frequency: dict[str, int], documents: int) -> None:
-        self.idf = np.array([log((documents + 1) / (frequency.get(w, 0) + 1)) + 1e-6 for w in self.words])
-        table = np.zeros((len(self.counts), len(self.words)))
+        idf = np.array([log((documents + 1) / (frequency.get(w, 0) + 1)) + 1e-6 for w in self.words])
+        self.idf = idf * self._contrast()
         vectors = [self.vector(c) for c in self.counts]
-        for row, (terms, weights) in zip(table, vectors):
-            row[terms] = weights
-        self.index = BlockMaxIndex(table)
-        votes = np.array([self.vote(*v, without=i)[0] for i, v in enumerate(vectors)])
+        self.index = BlockMaxIndex(vectors, len(self.words))
+        votes = np.array([self.vote(*v, d)[0] for v, d in zip(vectors, self.digests)])
         self.curve = rising_curve(votes, self.toxic, self.weight) if len(votes) else (np.zeros(1), np.zeros(1))
+        self.counts = []
 
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.array([self.at[w] for w in counts if w in self.at], dtype=np.int64)
-        weights = np.array([1 + log(c) for w, c in counts.items() if w in self.at]) * self.idf[terms]
+        terms = np.fromiter((self.at.get(w, -1) for w in counts), dtype=np.int64, count=len(counts))
+        times = np.fromiter(counts.values(), dtype=np.int64, count=len(counts))[terms >= 0]
+        terms = terms[terms >= 0]
+        weights = (1 + np.log(times)) * self.idf[terms]
         return terms, weights / (np.sqrt((weights**2).sum()) or 1.0)
 
-    def vote(self, terms: np.ndarray, weights: np.ndarray, without: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
+    def vote(self, terms: np.ndarray, weights: np.ndarray, digest: bytes) -> tuple[float, np.ndarray, np.ndarray]:
+        """The toxic share of the nearest examples by cosine; examples of the very same text have no vote.
+
+        Where fewer than ``NEIGHBOURS`` share a word with the text, the missing ones count as not toxic, so
+        that one chance word doesn't decide.
+        """
         if not len(terms):
             return 0.0, terms, weights
-        ids, near = self.index.nearest(terms, weights, NEIGHBOURS, without)
-        return (float((near * self.toxic[ids]).sum() / near.sum()) if len(ids) else 0.0), ids, near
+        ids, near = self.index.nearest(terms, weights, NEIGHBOURS, self.same.get(digest))
+        return (float((near * self.toxic[ids]).sum() / near.sum() * len(ids) / NEIGHBOURS) if len(ids) else 0.0), ids, near
 
     def score(self, text: str | None) -> tuple[float, list[int], list[float]]:
-        vote, ids, near = self.vote(*self.vector(_words(text)))
+        vote, ids, near = self.vote(*self.vector(_words(text)), _digest(text))
         return float(np.interp(vote, *self.curve)), [self.ids[i] for i in ids], near.tolist()
 
 
@@ -139,14 +209,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [_words(t.as_py()) for t in batch.column(2)]
+            texts = batch.column(2).to_pylist()
+            words = [_words(t) for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([list(w) for w in words], pa.list_(pa.string())),
-                 pa.array([list(w.values()) for w in words], pa.list_(pa.int64()))], names=["doc_id", "toxic", "words", "counts"])
+                [batch.column(0), batch.column(1), pa.array([_digest(t) for t in texts], pa.binary()),
+                 pa.array([list(w) for w in words], pa.list_(pa.string())), pa.array([list(w.values()) for w in words], pa.list_(pa.int64()))],
+                names=["doc_id", "toxic", "digest", "words", "counts"])
 
     texts = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["_id"]).select("_id", "_toxic", "text")
-    read = texts.mapInArrow(count, "doc_id long, toxic int, words array<string>, counts array<long>").dropDuplicates(["doc_id"])
-    examples = sorted((r.doc_id, r.toxic, dict(zip(r.words, r.counts))) for r in read.toLocalIterator())
+    read = texts.mapInArrow(count, "doc_id long, toxic int, digest binary, words array<string>, counts array<long>").dropDuplicates(["doc_id"])
+    examples = sorted(((r.doc_id, r.toxic, bytes(r.digest), dict(zip(r.words, r.counts))) for r in read.toLocalIterator()), key=lambda e: e[0])
     model = ToxicityModel(examples, totals)
     known_words = set(model.words)
 
@@ -166,8 +238,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The columns of ``docs`` in the struct ``document``, score, predicted, and the evidence.
 
-    ``evidence`` lists the nearest examples with their cosines. A text without telling words, empty or
-    null ones too, has no neighbours and gets the score of such examples.
+    ``evidence`` lists the nearest examples with their cosines. A text that shares no word with an
+    example, empty or null ones too, has no neighbours and gets the score of such examples.
     """
     shared = model
 

@@ -104,14 +104,36 @@ def test_toxicity_learns_telling_words(spark, empty):
 
 def test_block_max_search_is_exact():
     rng = np.random.default_rng(1)
-    table = rng.random((300, 20)) * (rng.random((300, 20)) < 0.2)
-    index = toxicity.BlockMaxIndex(table)
-    for _ in range(20):
-        terms = rng.choice(20, 4, replace=False)
-        weights = rng.random(4)
-        score = table[:, terms] @ weights
-        ids, near = index.nearest(terms, weights, 10)
-        assert np.allclose(near, np.sort(score)[::-1][:10]) and np.allclose(score[ids], near)
+    table = rng.random((300, 60)) * (rng.random((300, 60)) < np.where(np.arange(60) < 20, 0.3, 0.05))
+    table[7] = 0
+    index = toxicity.BlockMaxIndex([(np.flatnonzero(row), row[row > 0]) for row in table], 60)
+    assert 0 < len(index.rows) < 60
+    for left_out in (None, [3, 5], list(range(100))):
+        for _ in range(20):
+            terms = rng.choice(60, 8, replace=False)
+            weights = rng.random(8)
+            score = table[:, terms] @ weights
+            score[left_out or []] = 0
+            ids, near = index.nearest(terms, weights, 10, left_out)
+            assert np.allclose(near, np.sort(score)[::-1][:10]) and np.allclose(score[ids], near)
+
+
+def test_toxicity_compares_all_words_and_never_votes_on_itself(spark):
+    words = prose(50, 80).split()
+    rows = [(i, " ".join(np.random.default_rng(i % 30).choice(words, 12))) for i in range(60)]  # every text stands twice
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([(i, i % 3 // 2) for i in range(60)], "doc_id long, toxic int"))
+    assert set(model.words) == {w for _, text in rows for w in text.lower().replace(".", " ").split()}
+    vectors = np.zeros((60, len(model.words)))
+    for i, text in rows:
+        for w, n in Counter(toxicity._WORD.findall(text.lower())).items():
+            vectors[i, model.at[w]] = (1 + np.log(n)) * model.idf[model.at[w]]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for r in toxicity.score_toxicity(docs, model).collect():
+        cosine = vectors @ vectors[r.document.doc_id]
+        cosine[[i for i, text in rows if text == r.document.text]] = 0
+        assert r.evidence and np.allclose([e.cosine for e in r.evidence], np.sort(cosine[cosine > 0])[::-1][:toxicity.NEIGHBOURS])
+        assert np.allclose(cosine[[e.doc_id for e in r.evidence]], [e.cosine for e in r.evidence])
 
 
 def test_fingerprints_follow_the_next_document(docs, empty):
