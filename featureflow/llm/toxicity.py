@@ -90,9 +90,7 @@ class BlockMaxIndex:
         if not len(self.ids):
             return ids, scores
         row = self.row[terms]
-        query = np.zeros(len(self.rows))
-        query[row[row >= 0]] = weights[row >= 0]
-        base = query @ self.rows
+        base = weights[row >= 0] @ self.rows[row[row >= 0]]
         terms, weights = terms[row < 0], weights[row < 0]
         lists = _ranges(self.first[terms], self.first[terms + 1])
         weight = np.repeat(weights, self.first[terms + 1] - self.first[terms])
