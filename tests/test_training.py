@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from featureflow.operators.linear import gradient_descent
 from featureflow.operators.logistic import (
     Candidate, fit_logistic, fit_wide_logistic, mean_log_loss, training_table,
 )
+from featureflow.operators.sparse_blocks import SparseRows
 
 
 def _descent(x, y, iterations, step, reg, intercept=True):
@@ -106,3 +109,20 @@ def test_wide_models_train_by_joins(spark):
     a = wide.mean_log_loss(training_table(df))["all"]
     b = mean_log_loss(training_table(df), narrow, d)["all"]
     assert a[0] == b[0] == n + 1 and np.allclose(a[1], b[1], rtol=1e-9)
+
+
+def test_blocks_are_dealt_evenly_and_stay_in_place(spark):
+    rng = np.random.RandomState(2)
+    dense = rng.choice([0.0, 1.0, 2.0, 0.5], (2000, 6), p=[0.4, 0.3, 0.2, 0.1])
+    df = spark.createDataFrame([(np.flatnonzero(x).tolist(), x[x > 0].tolist()) for x in dense], "idx array<int>, val array<double>")
+    rows = SparseRows(df, 6, columns=100)
+    assert rows.tasks == 8
+    held = rows.blocks.mapPartitions(lambda blocks: [sum(b["n"] for _, b in blocks)]).collect()
+    assert sum(held) == 2000 and min(held) >= 240
+    full, w = np.hstack([dense, np.ones((2000, 1))]), rng.rand(7, 2)
+    found = rows.sums(rows.weights(lambda j: w[j]), lambda block, weights: block.sums(block.times(weights)))
+    assert not re.search(rb"\bUnionRDD", found.toDebugString())  # such a union would shuffle the blocks in every pass
+    assert np.allclose(dict(found.collect())[0], full.T @ (full @ w), rtol=1e-9)
+    shared = rows.sums_of_shared(np.arange(7), w, lambda block, weights: block.sums(block.times(weights)))
+    assert np.allclose(shared, full.T @ (full @ w), rtol=1e-9)
+    rows.close()
