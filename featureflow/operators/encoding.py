@@ -6,11 +6,16 @@ two fields is two features, and the empty string is a value.
 
 from __future__ import annotations
 
+from hashlib import md5
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureflow.functions.hashing import md5_bucket
-from featureflow.functions.vectors import sparse_counts, sparse_ones
+from featureflow.functions.vectors import SPARSE_TYPE, sparse_counts, sparse_ones
 from featureflow.operators.ordering import global_index
 
 HASH_BUCKETS = 32768
@@ -78,37 +83,35 @@ def with_hashed_features(df: DataFrame, features: str = "features", out: str = "
                          num_buckets: int = HASH_BUCKETS) -> DataFrame:
     """Replace ``features`` by ``out``: the sparse count vector of size B of each row's record.
 
-    Distinct tokens per bucket are counted and collisions add up. Tokens are exploded so
-    hashing runs in generated code, then grouped back by the row's other columns (which
-    must identify the row, e.g. include line_id); a row without tokens gets an empty vector.
-    When ``df`` is partitioned by line_id, as parsed display-log lines are, the groupings
-    reuse that partitioning and nothing is shuffled.
+    Distinct tokens per bucket are counted and collisions add up. Each row is hashed where it stands,
+    in Arrow batches: nothing is grouped or shuffled, so memory doesn't grow with the rows of a task.
+    A row without tokens gets an empty vector.
     """
+
+    @F.arrow_udf(SPARSE_TYPE)
+    def hashed(records: pa.Array) -> pa.Array:
+        pairs, rows = pc.list_flatten(records), pc.list_parent_indices(records)
+        field = pc.cast(pc.struct_field(pairs, "field"), pa.string())
+        tokens = pc.binary_join_element_wise(pc.cast(pc.struct_field(pairs, "value"), pa.string()), field, "")
+        known = pc.is_valid(tokens)
+        rows, tokens = rows.filter(known).to_numpy(zero_copy_only=False).astype(np.int64), tokens.filter(known).dictionary_encode()
+        names = tokens.dictionary.to_pylist()
+        buckets = np.array([int.from_bytes(md5(t.encode()).digest()) % num_buckets for t in names], dtype=np.int64)
+        row, token = np.divmod(np.unique(rows * len(names) + tokens.indices.to_numpy()), max(len(names), 1))
+        entries, counts = np.unique(row * num_buckets + buckets[token], return_counts=True)
+        offsets = pa.array(np.searchsorted(entries, np.arange(len(records) + 1) * num_buckets), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(x, kind))
+                 for x, kind in ((entries % num_buckets, pa.int32()), (counts, pa.float64()))]
+        return pa.StructArray.from_arrays([pa.array(np.full(len(records), num_buckets), pa.int32()), *lists],
+                                          names=["size", "indices", "values"])
+
     rest = [c for c in df.columns if c != features]
-    tokens = df.select(*rest, F.explode_outer(F.array_distinct(
-        F.transform(features, lambda f: feature_token(f["field"], f["value"]))
-    )).alias("_token"))
-    counts = (
-        tokens.groupBy(*rest, md5_bucket(F.col("_token"), num_buckets).alias("_b"))
-        .agg(F.count("_token").cast("double").alias("_c"))
-    )
-    per_row = counts.groupBy(*rest).agg(F.sort_array(F.collect_list(
-        F.when(F.col("_b").isNotNull(), F.struct("_b", "_c"))
-    )).alias("_e"))
-    vector = F.struct(
-        F.lit(num_buckets).cast("int").alias("size"),
-        F.col("_e._b").cast("array<int>").alias("indices"),
-        F.col("_e._c").cast("array<double>").alias("values"),
-    )
-    return per_row.select(*rest, vector.alias(out))
+    return df.select(*rest, hashed(F.col(features)).alias(out))
 
 
 def with_hashed_features_rowwise(df: DataFrame, features: str = "features", out: str = "features",
                                  num_buckets: int = HASH_BUCKETS) -> DataFrame:
-    """The same vector computed within each row by array functions, with no grouping.
-
-    For streams, where a per-row grouping and join back are not available.
-    """
+    """The same vector computed by built-in array functions alone."""
     staged = (
         df.withColumn("_buckets", F.sort_array(hashed_buckets(F.col(features), num_buckets)))
         .withColumn("_uniq", F.array_distinct("_buckets"))

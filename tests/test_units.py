@@ -97,6 +97,15 @@ def test_hashed_fixture_rows(spark):
     assert hundred[2] == {5: 1.0, 14: 1.0, 72: 1.0}
 
 
+def test_each_row_is_hashed_on_its_own(spark):
+    pair = [(0, "cat"), (12, "1"), (2, "11"), (1, None)]  # fields 12 and 2 give the same token "112", which counts once
+    df = spark.createDataFrame([(1, pair), (1, pair), (2, []), (3, None)],
+                               "line_id long, features array<struct<field:int,value:string>>")
+    got = sorted((r.line_id, r.f.size, r.f.indices, r.f.values) for r in E.with_hashed_features(df, out="f", num_buckets=1000).collect())
+    want = sorted([_md5_mod("cat0", 1000), _md5_mod("112", 1000)])
+    assert got == [(1, 1000, want, [1.0, 1.0])] * 2 + [(2, 1000, [], []), (3, 1000, [], [])]
+
+
 def test_one_hot_dictionary_and_encoders(spark):
     rows = [
         (0, 1.0, [(0, "mouse"), (1, "black")]),
