@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,17 @@ def split_unit(key: Column, seed: str = "42") -> Column:
     return _hex_chunk(digest, 1) / F.lit(4294967296.0)
 
 
+def falls_under(key: Column, share: float, seed: str = "42") -> Column:
+    """Whether ``split_unit(key)`` is less than ``share``.
+
+    Digits are compared as text, which orders them like the numbers and saves converting each of many draws.
+    """
+    limit = math.ceil(share * 2**32)
+    if limit >= 2**32:
+        return key.isNotNull()
+    return F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string"))) < F.lit(f"{max(limit, 0):08x}")
+
+
 def split_of(key: Column, weights=(0.8, 0.1, 0.1), seed: str = "42",
              names=SPLIT_NAMES) -> Column:
     """Seeded key-based split: name i when u falls under the i-th cumulative weight.

@@ -88,8 +88,12 @@ def moment_sums(df: DataFrame, vec: str, group: str, label: str | None = None,
             if batch.num_rows == 0:
                 continue
             keys = batch.column(0).to_numpy(zero_copy_only=False)
-            for key in pd.unique(keys):
-                part = batch.filter(pa.array(keys == key))
+            codes, _ = pd.factorize(keys, use_na_sentinel=False)
+            order = np.argsort(codes, kind="stable")  # one sort, however many groups a batch holds
+            batch = batch.take(pa.array(order))
+            starts = np.flatnonzero(np.diff(codes[order], prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(order)]):
+                key, part = keys[order[start]], batch.slice(start, end - start)
                 x = _expand(_block(part, "x"), interactions, intercept)
                 y = (part.column(2).to_numpy(zero_copy_only=False).astype(np.float64)
                      if has_label else np.zeros(len(x)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureflow.functions import vectors as V
-from featureflow.functions.hashing import split_of, split_unit
+from featureflow.functions.hashing import falls_under, split_of, split_unit
 from featureflow.operators.evaluation import rmse_of, score_linear
 from featureflow.operators.linalg import (
     center, collect_moments, element_sums, moment_sums, unit_eigvectors,
@@ -435,7 +435,7 @@ def ridge_sgd_minibatch(spark: SparkSession, table_dir: str, iterations: int = 5
     """
     train = songs(spark, table_dir).where(F.col("split") == "train")
     drawn = train.select("record_id", "label", "features", F.explode(F.sequence(F.lit(1), F.lit(iterations))).alias("step")).where(
-        split_unit(F.concat_ws(":", "step", "record_id")) < fraction)
+        falls_under(F.concat_ws(":", "step", "record_id"), fraction))
     batches = collect_moments(moment_sums(drawn, "features", "step", "label", intercept=True), "step")
     w = minibatch_descent({int(t): m for t, m in batches.items()}, N_SONG_FIELDS, iterations, step, reg)
     return _weights_frame(spark, w, intercept=True)

@@ -79,6 +79,13 @@ def test_md5_bucket_matches_128_bit_modulo(spark, b):
     assert got == [_md5_mod(t, b) for t in tokens]
 
 
+@pytest.mark.parametrize("share", [0.0, 0.1, 0.5, 1.0])
+def test_draws_compare_like_numbers(spark, share):
+    key = F.col("id").cast("string")
+    df = spark.range(2000).select((H.split_unit(key) < share).alias("want"), H.falls_under(key, share).alias("got"))
+    assert df.where("want IS DISTINCT FROM got").count() == 0
+
+
 def test_hashed_fixture_rows(spark):
     # The three categorical sample rows; bold values in the fixture list are {2:1, 3:1}
     # for the first row with 4 buckets and {5:1, 14:1, 72:1} for the third with 100.
