@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from featureflow.operators.linalg import collect_moments, moment_sums
@@ -12,7 +13,7 @@ from featureflow.operators.linear import gradient_descent
 from featureflow.operators.logistic import (
     Candidate, fit_logistic, fit_wide_logistic, mean_log_loss, training_table,
 )
-from featureflow.operators.sparse_blocks import SparseRows
+from featureflow.operators.sparse_blocks import SIDE_BY_SIDE, Block, SparseRows, _pack
 
 
 def _descent(x, y, iterations, step, reg, intercept=True):
@@ -126,3 +127,16 @@ def test_blocks_are_dealt_evenly_and_stay_in_place(spark):
     shared = rows.sums_of_shared(np.arange(7), w, lambda block, weights: block.sums(block.times(weights)))
     assert np.allclose(shared, full.T @ (full @ w), rtol=1e-9)
     rows.close()
+
+
+def test_many_columns_are_added_up_in_small_groups(monkeypatch):
+    rng = np.random.RandomState(4)
+    dense = rng.choice([0.0, 1.0, 0.5], (300, 9), p=[0.5, 0.3, 0.2])
+    table = pa.table({"idx": [np.flatnonzero(x) for x in dense], "val": [x[x > 0] for x in dense]})
+    block = Block(**_pack(table, 9))
+    full, w = np.hstack([dense, np.ones((300, 1))]), rng.rand(10, 2 * SIDE_BY_SIDE + 3)
+    widths, empty = [], np.empty
+    monkeypatch.setattr(np, "empty", lambda shape, *rest, **more: widths.append(shape[1]) or empty(shape, *rest, **more))
+    products = block.times(w)
+    assert np.allclose(products, full @ w) and np.allclose(block.sums(products), full.T @ (full @ w))
+    assert max(widths) == SIDE_BY_SIDE  # wide rows of sums don't stay in the processor's cache
