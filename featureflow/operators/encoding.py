@@ -19,6 +19,7 @@ from featureflow.functions.vectors import SPARSE_TYPE, sparse_counts, sparse_one
 from featureflow.operators.ordering import global_index
 
 HASH_BUCKETS = 32768
+CHUNK_LINES = 25_000  # lines that are one-hot encoded at a time
 
 
 def feature_token(field: Column, value: Column) -> Column:
@@ -52,11 +53,17 @@ def encode_one_hot(records: DataFrame, dictionary: DataFrame, strict: bool = Fal
     """Sparse one-hot vectors: 1.0 at the ascending dictionary indices of a line's pairs.
 
     ``strict``: a pair absent from the dictionary raises an error. Otherwise it is skipped
-    and a line with no known pair keeps an empty vector. The lookup is an equi-join on
-    (field, value), so a dictionary of any size works; adaptive execution splits the hot
-    values of a skewed field.
+    and a line with no known pair keeps an empty vector. Lines are dealt into chunks of about
+    ``CHUNK_LINES``, and only the distinct pairs of a chunk are looked up, by an equi-join on
+    (field, value): a dictionary of any size works, frequent values cost little, and a task
+    holds one chunk at a time.
     """
-    pairs = records.select("line_id", *keep, F.inline("features"))
+    chunks = max(-(-records.count() // CHUNK_LINES), 1)
+    lines = records.select(
+        F.pmod(F.xxhash64("line_id"), F.lit(chunks)).alias("_chunk"), "line_id", *keep,
+        F.col("features.field").alias("_fields"), F.col("features.value").alias("_values"),
+    ).repartition("_chunk")
+    pairs = lines.select("_chunk", F.inline(F.arrays_zip(F.col("_fields").alias("field"), F.col("_values").alias("value")))).distinct()
     looked_up = pairs.join(dictionary.select("field", "value", "idx"), ["field", "value"], "left")
     idx = F.col("idx")
     if strict:
@@ -64,15 +71,31 @@ def encode_one_hot(records: DataFrame, dictionary: DataFrame, strict: bool = Fal
             F.lit("feature not in dictionary: field "), F.col("field").cast("string"),
             F.lit(" value '"), F.col("value"), F.lit("'"),
         ))).otherwise(idx)
-    grouped = looked_up.groupBy("line_id", *keep).agg(
-        F.sort_array(F.collect_list(idx.cast("int"))).alias("_idx")
-    )
+    known = looked_up.select(F.col("_chunk").alias("_of"), "field", "value", idx.cast("int").alias("idx"))
+
+    def encode(lines: pa.Table, known: pa.Table) -> pa.Table:
+        fields, values = (lines[c].combine_chunks() for c in ("_fields", "_values"))
+        place = pc.index_in(_pair_names(fields.flatten(), values.flatten()), _pair_names(known["field"], known["value"]))
+        found = known["idx"].combine_chunks().take(place)
+        rows = pc.list_parent_indices(fields).filter(found.is_valid()).to_numpy()
+        found = found.drop_null().to_numpy()
+        offsets = np.searchsorted(rows, np.arange(len(lines) + 1))
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found[np.lexsort((found, rows))], pa.int32()))
+        return lines.select(["line_id", *keep]).append_column("_idx", lists)
+
+    kinds = ", ".join(f"`{c}` {records.schema[c].dataType.simpleString()}" for c in ("line_id", *keep))
+    encoded = lines.groupBy("_chunk").cogroup(known.groupBy("_of")).applyInArrow(encode, f"{kinds}, _idx array<int>")
     size = dictionary_size(dictionary)
-    return grouped.crossJoin(F.broadcast(size)).select(
+    return encoded.crossJoin(F.broadcast(size)).select(
         "line_id", *keep, sparse_ones(F.col("_idx"), F.col("_dict_size")).alias("features")
     )
 
 
+def _pair_names(fields: pa.Array, values: pa.Array) -> pa.Array:
+    """One text for each (field, value), different for different pairs."""
+    return pc.binary_join_element_wise(pc.cast(fields, pa.string()), pc.cast(values, pa.string()), ":")
+
+
 def hashed_buckets(features: Column, num_buckets: int) -> Column:
     """Bucket of each distinct token of a record (equal tokens count once)."""
     tokens = F.array_distinct(F.transform(features, lambda f: feature_token(f["field"], f["value"])))

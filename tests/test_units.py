@@ -135,6 +135,21 @@ def test_one_hot_dictionary_and_encoders(spark):
         E.encode_one_hot(unseen, d, strict=True).collect()
 
 
+def test_lines_are_encoded_in_chunks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(E, "CHUNK_LINES", 7)
+    lines = {i: [(0, f"v{i % 5}"), (1, ""), (2, f"v{i}")] for i in range(40)} | {40: []}
+    dictionary = [(1, "", 0), *[(0, f"v{k}", k + 1) for k in range(5)], *[(2, f"v{i}", i + 6) for i in range(0, 40, 2)]]
+    encoded = E.encode_one_hot(
+        spark.createDataFrame(list(lines.items()), "line_id long, features array<struct<field:int,value:string>>"),
+        spark.createDataFrame(dictionary, "field int, value string, idx long"))
+    index = {(f, v): i for f, v, i in dictionary}
+    got = {r.line_id: r.features for r in encoded.collect()}
+    assert {i: f.indices for i, f in got.items()} == {i: sorted(index[p] for p in pairs if p in index) for i, pairs in lines.items()}
+    assert all(f.size == len(dictionary) and f["values"] == [1.0] * len(f.indices) for f in got.values())
+    encoded.explain()
+    assert "collect_list" not in capsys.readouterr().out  # a task would hold every entry of its lines at once
+
+
 def test_dictionary_merge_keeps_indices(spark):
     existing = spark.createDataFrame([(0, "a", 0), (0, "b", 1)], "field int, value string, idx long")
     pairs = spark.createDataFrame([(1, 0, "b"), (2, 0, "c"), (3, 1, "a")], "line_id long, field int, value string")
