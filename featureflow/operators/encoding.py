@@ -120,8 +120,14 @@ def with_hashed_features(df: DataFrame, features: str = "features", out: str = "
         rows, tokens = rows.filter(known).to_numpy(zero_copy_only=False).astype(np.int64), tokens.filter(known).dictionary_encode()
         names = tokens.dictionary.to_pylist()
         buckets = np.array([int.from_bytes(md5(t.encode()).digest()) % num_buckets for t in names], dtype=np.int64)
-        row, token = np.divmod(np.unique(rows * len(names) + tokens.indices.to_numpy()), max(len(names), 1))
-        entries, counts = np.unique(row * num_buckets + buckets[token], return_counts=True)
+        order = np.argsort(buckets, kind="stable")  # tokens numbered by bucket: one sort puts the entries of a row in order
+        number = np.empty_like(order)
+        number[order] = np.arange(len(order))
+        pairs = np.sort(rows * len(names) + number[tokens.indices.to_numpy()])
+        row, token = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(names), 1))
+        entries = row * num_buckets + buckets[order][token]
+        starts = np.flatnonzero(np.diff(entries, prepend=-1))
+        entries, counts = entries[starts], np.diff(starts, append=len(entries))
         offsets = pa.array(np.searchsorted(entries, np.arange(len(records) + 1) * num_buckets), pa.int32())
         lists = [pa.ListArray.from_arrays(offsets, pa.array(x, kind))
                  for x, kind in ((entries % num_buckets, pa.int32()), (counts, pa.float64()))]

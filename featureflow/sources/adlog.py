@@ -22,8 +22,8 @@ CATEGORY_PATTERN = r"^[0-9a-f]{8}\z"
 
 def field_parts(line: Column) -> Column:
     """Drop one trailing carriage return, turn tabs into commas and split at every comma."""
-    normalized = F.translate(F.regexp_replace(line, r"\r\z", ""), "\t", ",")
-    return F.split(normalized, ",", -1)
+    ended = F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(line)
+    return F.split(F.replace(ended, F.lit("\t"), F.lit(",")), ",", -1)
 
 
 def _parts_valid(parts: Column) -> Column:

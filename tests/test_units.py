@@ -16,7 +16,7 @@ from featureflow.functions import vectors as V
 from featureflow.operators import encoding as E
 from featureflow.operators.linalg import center, collect_moments, moment_sums, unit_eigvectors
 from featureflow.operators.ordering import global_index, top_k, top_k_per_group
-from featureflow.sources.adlog import parse_ad_lines
+from featureflow.sources.adlog import field_parts, parse_ad_lines
 from featureflow.sources.songs import parse_song_lines
 from featureflow.sources.points import valid_points
 
@@ -113,6 +113,13 @@ def test_each_row_is_hashed_on_its_own(spark):
     assert got == [(1, 1000, want, [1.0, 1.0])] * 2 + [(2, 1000, [], []), (3, 1000, [], [])]
 
 
+def test_lines_split_at_tabs_and_commas_without_a_trailing_carriage_return(spark):
+    lines = ["1\ta,b\r", "\r", "a\rb\t", "a\r\r", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, line string")
+    got = [r.parts for r in df.select("i", field_parts(F.col("line")).alias("parts")).orderBy("i").collect()]
+    assert got == [["1", "a", "b"], [""], ["a\rb", ""], ["a\r"], [""], None]
+
+
 def test_one_hot_dictionary_and_encoders(spark):
     rows = [
         (0, 1.0, [(0, "mouse"), (1, "black")]),
