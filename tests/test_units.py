@@ -6,6 +6,7 @@ import hashlib
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from featureflow.functions import metrics as M
 from featureflow.functions import text as X
 from featureflow.functions import vectors as V
 from featureflow.operators import encoding as E
+from featureflow.operators.evaluation import sparse_dots
 from featureflow.operators.linalg import center, collect_moments, moment_sums, unit_eigvectors
 from featureflow.operators.ordering import global_index, top_k, top_k_per_group
 from featureflow.sources.adlog import field_parts, parse_ad_lines
@@ -181,6 +183,15 @@ def test_vector_expressions(spark):
         df.select(V.multiply(F.col("a"), F.col("b"))).collect()
 
 
+def test_sparse_dots_of_a_model():
+    kind = pa.struct([("size", pa.int32()), ("indices", pa.list_(pa.int32())), ("values", pa.list_(pa.float64()))])
+    vectors = pa.array([(4, [1, 3], [3.0, 4.0]), (4, [], []), None, (4, [3], [1.0])], kind)
+    weights = np.array([0.4, 3.1, -1.4, -0.5])
+    assert sparse_dots(vectors, weights).to_pylist() == [3.0 * 3.1 + 4.0 * -0.5, 0.0, None, -0.5]
+    assert sparse_dots(vectors, None).to_pylist() == [None, 0.0, None, None]
+    assert sparse_dots(vectors[:0], weights).to_pylist() == []
+
+
 def test_sparse_dot_equals_dense(spark):
     df = spark.createDataFrame(
         [((4, [1, 3], [3.0, 4.0]),), ((4, [3], [1.0]),)],
