@@ -16,7 +16,8 @@ def attach_model(df: DataFrame, linear_models: DataFrame, name: str,
     """Add the model's ``weights`` and ``intercept`` as columns; null if there is no such model.
 
     Both are scalar subqueries: Spark reads them once and every task uses that one value in place,
-    so an expression over the weights doesn't copy them into its rows.
+    so an expression over the weights doesn't copy them into its rows. That fails if ``df`` comes from a Python
+    function: the weights would then be in every row that waits for it.
     """
     model = model_row(linear_models, name)
     return df.select(

@@ -15,7 +15,7 @@ from featureflow.functions import metrics as M
 from featureflow.functions import text as X
 from featureflow.functions import vectors as V
 from featureflow.operators import encoding as E
-from featureflow.operators.evaluation import sparse_dots
+from featureflow.operators.evaluation import score_logistic_sparse, sparse_dots
 from featureflow.operators.linalg import center, collect_moments, moment_sums, unit_eigvectors
 from featureflow.operators.ordering import global_index, top_k, top_k_per_group
 from featureflow.sources.adlog import field_parts, parse_ad_lines
@@ -192,6 +192,15 @@ def test_sparse_dots_of_a_model():
     assert sparse_dots(vectors[:0], weights).to_pylist() == []
 
 
+def test_model_weights_are_in_no_row_that_waits_for_hashing(spark):
+    df = spark.createDataFrame([(1, [(0, "cat"), (1, "tabby")]), (2, [])], "line_id long, features array<struct<field:int,value:string>>")
+    models = spark.createDataFrame([("m", 0.5, [0.25, -1.0, 2.0, 4.0])], "model_name string, intercept double, weights array<double>")
+    scored = score_logistic_sparse(E.with_hashed_features(df, num_buckets=4), models, "m").select("line_id", "p")
+    margins = [0.5 + sum([0.25, -1.0, 2.0, 4.0][_md5_mod(t, 4)] for t in tokens) for tokens in (["cat0", "tabby1"], [])]
+    assert np.allclose([r.p for r in scored.orderBy("line_id").collect()], [1 / (1 + math.exp(-m)) for m in margins])
+    assert "ubquery" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sparse_dot_equals_dense(spark):
     df = spark.createDataFrame(
         [((4, [1, 3], [3.0, 4.0]),), ((4, [3], [1.0]),)],
