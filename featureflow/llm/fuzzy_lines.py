@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureflow.llm.components import connected_components
-from featureflow.llm.shared import free_finished_shuffles, whole_groups
-from featureflow.session import read_table
+from featureflow.llm.shared import whole_groups
+from featureflow.session import free_finished_shuffles, read_table
 
 SHINGLE = 5  # bytes, 8 at most; with longer ones a single changed letter parts lines of usual length
 BANDS = 10

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import numpy as np
@@ -112,6 +113,28 @@ def test_wide_models_train_by_joins(spark):
     assert a[0] == b[0] == n + 1 and np.allclose(a[1], b[1], rtol=1e-9)
 
 
+def test_wide_models_score_the_rows_in_place(spark):
+    rng = np.random.RandomState(6)
+    dense = np.vstack([(rng.rand(80, 9) < 0.3).astype(float), np.zeros((1, 9))])
+    names = [None if i % 7 == 0 else f"n{i}" for i in range(81)]
+    learns = np.stack([np.arange(81) % 2 == 0, np.arange(81) < 50], axis=1)
+    table = [(i, names[i], dt.date(2026, 3, 1 + i % 9), float(i % 3 == 0), learns[i].tolist(), np.flatnonzero(x).tolist(), [1.0] * int(x.sum()))
+             for i, x in enumerate(dense)]
+    rows = SparseRows(spark.createDataFrame(
+        table, "id int, name string, day date, label double, learners array<boolean>, idx array<int>, val array<double>"), 9, 2)
+    fit = fit_wide_logistic(rows, 9, [Candidate(10.0, 1e-3)] * 2, 6, learners="learners")[6]
+    found = sorted(fit.score(rows).collect())
+    rows.close()
+    assert [(r.id, r.name, r.day) for r in found] == [t[:3] for t in table]
+    full, y = np.hstack([dense, np.ones((81, 1))]), np.array([t[3] for t in table])
+    for c in range(2):
+        x, z, w = full[learns[:, c]], y[learns[:, c]], np.eye(10)[9]
+        for t in range(1, 7):
+            e = 10.0 / np.sqrt(t)
+            w = (1 - e * 1e-3) * w - e * x.T @ (1 / (1 + np.exp(-x @ w)) - z) / len(z)
+        assert np.allclose([r[f"p{c}"] for r in found], 1 / (1 + np.exp(-full @ w)), rtol=1e-9)
+
+
 def test_blocks_are_dealt_evenly_and_stay_in_place(spark):
     rng = np.random.RandomState(2)
     dense = rng.choice([0.0, 1.0, 2.0, 0.5], (2000, 6), p=[0.4, 0.3, 0.2, 0.1])
