@@ -18,6 +18,8 @@ from featureflow.plans.sql_fragments import (
 from featureflow.session import checkpoint_root, job_folder, read_table
 from featureflow.sources.corpus import cleaned_lines, distinct_lines, line_words, word_occurrences
 
+INDEXED_LINES = 200_000  # lines whose words a task of the concordance holds
+
 
 def _corpus(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "corpus_lines")
@@ -312,17 +314,19 @@ def corpus_word_index(spark: SparkSession, table_dir: str, output: str | None =
     """A concordance: for each word and file, its occurrences there and the lines that hold it.
 
     Written to ``<output>/word_index`` in word order, so that a lookup by word reads the few files
-    whose range holds it. A frequent word may span several of them.
+    whose range holds it. A frequent word may span several of them. The number of tasks follows the
+    number of lines, so that the memory of one task doesn't grow with the corpus.
     """
     path = f"{output or job_folder(spark, 'corpus_word_index')}/word_index"
-    per_line = (
-        word_occurrences(_corpus(spark, table_dir), "line_id", "file_name", "line_no")
-        .groupBy("word", "file_name", "line_no").agg(F.count(F.lit(1)).alias("n"))
-    )
+    corpus = _corpus(spark, table_dir).select("line_id", "text", "file_name", "line_no")
+    tasks = max(spark.sparkContext.defaultParallelism, -(-corpus.count() // INDEXED_LINES))
+    # dealt out once by line and once by word and file: the groupings below then need no further shuffle
+    found = word_occurrences(corpus.repartition(tasks, "line_id"), "file_name", "line_no").repartition(tasks, "word", "file_name")
+    per_line = found.groupBy("word", "file_name", "line_no").agg(F.count(F.lit(1)).alias("n"))
     index = per_line.groupBy("word", "file_name").agg(
         F.sum("n").cast("long").alias("count"), F.sort_array(F.collect_list("line_no")).alias("line_nos")
     )
-    index.repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name").write.parquet(path)
+    index.repartitionByRange(tasks, "word", "file_name").sortWithinPartitions("word", "file_name").write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from featureflow.functions.text import PUNCTUATION, WHITESPACE_CHARS, clean_text, space_tokens, words
 from featureflow.functions.vectors import sparse_from_buckets
+from featureflow.plans import text
 
 ALPHABET = list(PUNCTUATION) + list("abcXYZ éÉüß|+=`—“”") + ["\t", " ", "\u3000", "\n", "\xa0"]
 
@@ -47,3 +48,14 @@ def test_sparse_from_buckets(spark):
     df = spark.createDataFrame([([5, 1, 5, 3, 5],), ([],)], "b array<int>")
     got = [tuple(r.v) for r in df.select(sparse_from_buckets(F.col("b"), 8).alias("v")).collect()]
     assert got == [(8, [1, 3, 5], [1.0, 1.0, 3.0]), (8, [], [])]
+
+
+def test_word_index_takes_more_tasks_for_more_lines(spark, tmp_path, monkeypatch):
+    rows = [(i, f"f{i % 2}", i // 2, f"Word{i % 50} the, the") for i in range(300)]
+    spark.createDataFrame(rows, "line_id long, file_name string, line_no int, text string").write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    monkeypatch.setattr(text, "INDEXED_LINES", 10)
+    index = text.corpus_word_index(spark, str(tmp_path), str(tmp_path / "out"))
+    assert len(index.inputFiles()) > 20
+    found = {(r.word, r.file_name): (r["count"], r.line_nos) for r in index.collect()}
+    assert len(found) == 52 and found["the", "f1"] == (300, list(range(150)))
+    assert found["word4", "f0"] == (6, [2, 27, 52, 77, 102, 127])
